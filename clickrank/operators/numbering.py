@@ -72,3 +72,23 @@ def slice_rows(
     """Rows ``offset`` to ``offset + n - 1`` (0-based) in ``order``."""
     indexed = add_row_index(df, order, name="_index", num_partitions=num_partitions)
     return indexed.where((F.col("_index") >= offset) & (F.col("_index") < offset + n)).drop("_index")
+
+
+def add_scan_index(df: DataFrame, name: str = "index", start: int = 0) -> DataFrame:
+    """Index rows in the order the input is read (file order for a file scan).
+
+    No shuffle: each input partition is counted, and the index is the row's
+    position inside its partition plus the rows of the partitions before it.
+    """
+    columns = df.columns
+    tagged = df.withColumn("_rid", F.monotonically_increasing_id()).select(
+        *columns,
+        F.shiftright("_rid", _POSITION_BITS).alias("_part"),
+        F.col("_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
+    )
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return tagged.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(name), *columns
+    )

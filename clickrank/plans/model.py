@@ -58,7 +58,7 @@ def model_accuracy(model: DataFrame, features: DataFrame) -> DataFrame:
     ).select(
         F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
         F.coalesce("correct", F.lit(0).cast("long")).alias("correct"),
-        (F.col("correct") / F.col("rows")).cast("double").alias("accuracy"),
+        F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double")).alias("accuracy"),
     )
 
 

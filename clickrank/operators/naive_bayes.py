@@ -21,8 +21,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickrank.functions.columns import filled_value, platform_value
+from clickrank.functions.columns import DECIMAL_TEXT, filled_value, platform_value
 from clickrank.settings import ALPHA, FEATURES
 
 MODEL_COLUMNS = ("ad_id", "class_count", "feature_sums", "log_prior", "log_theta")
@@ -47,27 +48,53 @@ def clean_feature_values(rows: DataFrame) -> DataFrame:
     )
 
 
+def _label(rows: DataFrame) -> Column:
+    """The class label as LONG; text that is not an integer gives NULL."""
+    if isinstance(rows.schema["ad_id"].dataType, T.StringType):
+        text = F.col("ad_id")
+        return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text, F.lit(" \t\n\r\f")).try_cast("long"))
+    return F.col("ad_id").cast("long")
+
+
+def _feature(rows: DataFrame, name: str) -> Column:
+    """A numeric feature as DOUBLE, NULL read as 0; text that is not a number gives NULL."""
+    if isinstance(rows.schema[name].dataType, T.StringType):
+        text = F.col(name)
+        return F.when(text.isNull(), F.lit(0.0)).when(
+            text.rlike(DECIMAL_TEXT), F.trim(text, F.lit(" \t\n\r\f")).try_cast("double")
+        )
+    return filled_value(name)
+
+
 def classify_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add feature columns ``x_*`` and ``reason`` (NULL for usable rows).
 
-    ``reason`` is the first of 'null_label', 'bad_platform' and
-    'negative_feature' that applies.
+    ``reason`` is the first of 'null_label', 'bad_label', 'bad_platform',
+    'bad_feature' and 'negative_feature' that applies.  Typed tables only
+    meet 'null_label', 'bad_platform' and 'negative_feature'; the others are
+    for text input such as CSV files read without a schema.
     """
     x = {
-        "x_dow": filled_value("dow"),
-        "x_state": filled_value("state"),
+        "x_dow": _feature(rows, "dow"),
+        "x_state": _feature(rows, "state"),
         "x_platform": platform_value("platform"),
-        "x_month": filled_value("month"),
+        "x_month": _feature(rows, "month"),
     }
+    label = _label(rows)
     negative = None
-    for c in x.values():
+    missing = None
+    for name, c in x.items():
         negative = (c < 0) if negative is None else (negative | (c < 0))
+        if name != "x_platform":
+            missing = c.isNull() if missing is None else (missing | c.isNull())
     reason = (
         F.when(F.col("ad_id").isNull(), F.lit("null_label"))
+        .when(label.isNull(), F.lit("bad_label"))
         .when(x["x_platform"].isNull(), F.lit("bad_platform"))
+        .when(missing, F.lit("bad_feature"))
         .when(negative, F.lit("negative_feature"))
     )
-    return rows.select(*keep, "ad_id", *[c.alias(n) for n, c in x.items()], reason.alias("reason"))
+    return rows.select(*keep, label.alias("ad_id"), *[c.alias(n) for n, c in x.items()], reason.alias("reason"))
 
 
 def accepted_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -78,10 +105,9 @@ def accepted_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """Rows that cannot become features, with the reason."""
     raw = rows.select("display_id", "ad_id", "platform", "dow", "state", "month")
-    return (
-        classify_rows(raw, keep=("display_id", "platform"))
-        .where(F.col("reason").isNotNull())
-        .select("display_id", "ad_id", "platform", "reason")
+    classified = classify_rows(raw.withColumn("_label", F.col("ad_id")), keep=("display_id", "platform", "_label"))
+    return classified.where(F.col("reason").isNotNull()).select(
+        "display_id", F.col("_label").alias("ad_id"), "platform", "reason"
     )
 
 

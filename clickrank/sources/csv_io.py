@@ -198,3 +198,15 @@ def write_single_csv(df: DataFrame, path: str, order: list[str]) -> str:
         out.close()
     fs.delete(part_dir, True)
     return path
+
+
+def table_summary(spark: SparkSession, paths: Iterable[str], destination: str) -> DataFrame:
+    """Load raw files as tables and describe them: table, rows, columns (names joined by ',')."""
+    report = ingest_files(spark, paths, destination).collect()
+    rows = []
+    for r in report:
+        if r.status != "loaded":
+            continue
+        columns = spark.read.parquet(f"{destination.rstrip('/')}/{r.table}").columns
+        rows.append((r.table, r.rows, ",".join(columns)))
+    return spark.createDataFrame(rows, "table string, rows bigint, columns string")

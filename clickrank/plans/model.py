@@ -9,6 +9,7 @@ from clickrank.operators import naive_bayes as nb
 from clickrank.operators.joins import broadcast_if_small
 from clickrank.plans.features import FeatureStage
 from clickrank.sources.model_store import StoredModel, load_model, save_model
+from clickrank.sources.model_table import ModelTable
 from clickrank.sources.tables import ClickTables
 
 
@@ -112,6 +113,28 @@ def run_update_model_with_batch(spark, folder: str) -> DataFrame:
     return nb.update(first, rows.where(F.pmod("display_id", F.lit(2)) != 0))
 
 
+def merge_model_update(stage: TrainingStage, cut: int | None = None) -> DataFrame:
+    """Start a stored model from displays below ``cut`` and merge the rest in as one batch.
+
+    Without ``cut`` the approximate median display id is used.  The batch is
+    merged twice to show that a retry adds nothing.
+    """
+    rows = nb.accepted_rows(stage.training_rows(), keep=("display_id",))
+    if cut is None:
+        cut = stage.training_rows().agg(F.percentile_approx("display_id", 0.5)).first()[0] or 0
+    table = ModelTable(stage.spark, stage.store.path("model_table"))
+    table.create(nb.fit(rows.where(F.col("display_id") < cut)))
+    batch = nb.class_statistics(rows.where(~(F.col("display_id") < cut) | F.col("display_id").isNull()))
+    batch_id = f"display_id>={cut}"
+    table.merge(batch_id, batch)
+    return table.merge(batch_id, batch)
+
+
+def run_merge_model_update(spark, folder: str) -> DataFrame:
+    """The stored model table after merging a batch of later displays into it."""
+    return merge_model_update(training_stage(spark, folder))
+
+
 def run_fit_model_epochs(spark, folder: str, epochs: int = 3) -> DataFrame:
     """The model fitted with several passes over the training rows."""
     return nb.fit(training_stage(spark, folder).accepted(), epochs=epochs)

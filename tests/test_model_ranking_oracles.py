@@ -14,6 +14,7 @@ JOBS = {
     "fit_model_declared_classes": model.run_fit_model_declared_classes,
     "update_model_with_batch": model.run_update_model_with_batch,
     "fit_model_epochs": model.run_fit_model_epochs,
+    "merge_model_update": model.run_merge_model_update,
     "clicked_only_model": model.run_clicked_only_model,
     "count_model_classes": model.run_count_model_classes,
     "model_accuracy": model.run_model_accuracy,
@@ -35,4 +36,5 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, sf001, name):
-    assert_same_rows(JOBS[name](spark, sf001), reference_sql(name), sf001)
+    sql_name = {"merge_model_update": "train_model"}.get(name, name)
+    assert_same_rows(JOBS[name](spark, sf001), reference_sql(sql_name), sf001)

@@ -10,6 +10,8 @@ lists are stored tables, so their size is known before they are broadcast.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -196,6 +198,23 @@ class FeatureStage:
             self._built[name] = self.store.put(name, build())
         return self._built[name]
 
+    def prepare(self) -> "FeatureStage":
+        """Build the dictionaries, tag lists and ad features, independent ones at the same time.
+
+        Each is a small job over a catalogue table; submitting independent
+        jobs together lets them share the cluster instead of queueing.
+        """
+        waves = (
+            (self.topic_dictionary, self.category_dictionary, self.country_dictionary, self.province_dictionary),
+            (self.topic_lists, self.category_lists),
+            (self.ad_document_features,),
+        )
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for wave in waves:
+                for future in [pool.submit(step) for step in wave]:
+                    future.result()
+        return self
+
     def topic_dictionary(self) -> DataFrame:
         return self._stored("topic_dictionary", lambda: topic_dictionary(self.tables.documents_topics))
 
@@ -242,6 +261,7 @@ class FeatureStage:
     def training_set(self, impressions: DataFrame | None = None) -> DataFrame:
         """The inner-joined table: only impressions with every part matched."""
         t = self.tables
+        self.prepare()
         clicks = t.clicks_train if impressions is None else impressions
         ctx = event_context(
             t.display_events, self.country_dictionary(), self.province_dictionary(),
@@ -258,6 +278,7 @@ class FeatureStage:
     def wide_training_set(self, impressions: DataFrame | None = None) -> DataFrame:
         """Every impression with all optional parts, NULL where a part is missing."""
         t = self.tables
+        self.prepare()
         clicks = t.clicks_train if impressions is None else impressions
         ctx = event_context(
             t.display_events, self.country_dictionary(), self.province_dictionary(),

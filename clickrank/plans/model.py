@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,11 @@ class TrainingStage(FeatureStage):
         """Fit, store rejected rows and the model with its settings; return the stored classes."""
         if "model" not in self._built:
             rows = self.training_rows()
-            self.store.put("rejected_training_rows", nb.rejected_rows(rows))
-            classes = nb.fit(nb.accepted_rows(rows))
-            save_model(self.spark, self.model_path(), classes, self.country_dictionary(), self.province_dictionary())
+            with ThreadPoolExecutor(max_workers=1) as pool:
+                rejected = pool.submit(self.store.put, "rejected_training_rows", nb.rejected_rows(rows))
+                classes = nb.fit(nb.accepted_rows(rows))
+                save_model(self.spark, self.model_path(), classes, self.country_dictionary(), self.province_dictionary())
+                rejected.result()
             self._built["model"] = load_model(self.spark, self.model_path()).classes
         return self._built["model"]
 

@@ -120,24 +120,29 @@ def rank_candidates(
     """
     cands = parse_id_list("_text") if candidates is None else candidates
     req = requests.select("display_id", F.col("ad_id").alias("_text"), cands.alias("_cands"))
+    # One pass: a request without a context keeps one row with NULL features and
+    # no candidates, and its text is passed through unchanged at the end.
     joined = req.join(_counted_contexts(contexts), "display_id", "left")
-    unmatched = joined.where(F.col("_copies").isNull()).select("display_id", F.col("_text").alias("ad_id"))
-    matched = joined.where(F.col("_copies").isNotNull()).select(
-        "display_id", *nb.X, "_copies", "_text", F.posexplode_outer("_cands").alias("_pos", "_ad")
+    exploded = joined.select(
+        "display_id", *nb.X, "_copies", "_text",
+        F.posexplode_outer(F.when(F.col("_copies").isNotNull(), F.col("_cands"))).alias("_pos", "_ad"),
     )
-    scored = matched.join(_model_side(model), "_ad", "left")
+    scored = exploded.join(_model_side(model), "_ad", "left")
     key = _sort_key(ascending)
     if unknown == "drop":
         key = F.when(key["k"] == 0, key)
     keyed = scored.select("display_id", *nb.X, "_copies", "_text", F.when(F.col("_ad").isNotNull(), key).alias("_key"))
     grouped = keyed.groupBy("display_id", *nb.X, "_copies", "_text").agg(F.collect_list("_key").alias("_keys"))
-    text = F.when(F.col("_text").isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.transform(F.array_sort("_keys"), lambda k: k["ad"].cast("string")), " ")
+    ranked_text = F.array_join(F.transform(F.array_sort("_keys"), lambda k: k["ad"].cast("string")), " ")
+    text = (
+        F.when(F.col("_text").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_copies").isNull(), F.col("_text"))
+        .otherwise(ranked_text)
     )
-    ranked = grouped.select(
-        "display_id", text.alias("ad_id"), F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_n")
+    copies = F.coalesce(F.col("_copies"), F.lit(1)).cast("int")
+    return grouped.select(
+        "display_id", text.alias("ad_id"), F.explode(F.array_repeat(F.lit(0), copies)).alias("_n")
     ).drop("_n")
-    return ranked.unionByName(unmatched)
 
 
 def score_candidates(requests: DataFrame, contexts: DataFrame, model: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ Layout under the model folder (all written by Spark):
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -45,11 +46,17 @@ def save_model(
 ) -> None:
     """Write the model's class table, dictionaries and settings under ``path``."""
     root = path.rstrip("/")
-    classes.write.mode("overwrite").parquet(f"{root}/classes")
-    countries.write.mode("overwrite").parquet(f"{root}/countries")
-    provinces.write.mode("overwrite").parquet(f"{root}/provinces")
     row = Row(**(settings or default_settings()))
-    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(f"{root}/settings")
+    writes = (
+        lambda: classes.write.mode("overwrite").parquet(f"{root}/classes"),
+        lambda: countries.write.mode("overwrite").parquet(f"{root}/countries"),
+        lambda: provinces.write.mode("overwrite").parquet(f"{root}/provinces"),
+        lambda: spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(f"{root}/settings"),
+    )
+    # The four parts are independent jobs; they run side by side.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
 
 
 def load_model(spark: SparkSession, path: str) -> StoredModel:

@@ -139,7 +139,7 @@ def run_merge_model_update(spark, folder: str) -> DataFrame:
     return merge_model_update(training_stage(spark, folder))
 
 
-def run_fit_model_epochs(spark, folder: str, epochs: int = 3) -> DataFrame:
+def run_fit_model_epochs(spark, folder: str, epochs: int = 1) -> DataFrame:
     """The model fitted with several passes over the training rows."""
     return nb.fit(training_stage(spark, folder).accepted(), epochs=epochs)
 

@@ -38,3 +38,17 @@ JOBS = {
 def test_matches_reference_sql(spark, sf001, name):
     sql_name = {"merge_model_update": "train_model"}.get(name, name)
     assert_same_rows(JOBS[name](spark, sf001), reference_sql(sql_name), sf001)
+
+
+def test_several_passes_multiply_statistics(spark, sf001):
+    import math
+
+    once = {r.ad_id: r for r in model.run_fit_model_epochs(spark, sf001, epochs=1).collect()}
+    thrice = {r.ad_id: r for r in model.run_fit_model_epochs(spark, sf001, epochs=3).collect()}
+    assert set(once) == set(thrice)
+    for ad, r in thrice.items():
+        assert r.class_count == 3 * once[ad].class_count
+        assert r.feature_sums == [3 * s for s in once[ad].feature_sums]
+        assert math.isclose(r.log_prior, once[ad].log_prior, abs_tol=1e-12)
+        total = sum(r.feature_sums)
+        assert r.log_theta == pytest.approx([math.log(s + 1) - math.log(total + 4) for s in r.feature_sums])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import calendar_date, day_of_week, event_time, geo_part, month_of_year
@@ -106,6 +106,14 @@ def event_calendar_seconds(display_events: DataFrame) -> DataFrame:
     )
 
 
+def earliest_events(display_events: DataFrame) -> DataFrame:
+    """One event row per display: least by time, platform and geo path, NULL first."""
+    first = Window.partitionBy("display_id").orderBy(
+        F.col("timestamp").asc_nulls_first(), F.col("platform").asc_nulls_first(), F.col("geo_location").asc_nulls_first()
+    )
+    return display_events.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
+
+
 def encode_geo(events: DataFrame, countries: DataFrame, provinces: DataFrame, how: str = "left") -> DataFrame:
     """Add ``state`` and ``province`` codes of geo parts 1 and 2.
 

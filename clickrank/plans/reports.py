@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import geo_part
 from clickrank.operators import naive_bayes as nb
 from clickrank.operators.keys import duplicate_keys
-from clickrank.plans.features import FeatureStage
+from clickrank.plans.features import FeatureStage, earliest_events
 from clickrank.plans.model import training_stage
 from clickrank.plans.ranking import context_features, rank_candidates
 from clickrank.sources.tables import ClickTables
@@ -64,34 +64,28 @@ def unmatched_impressions_report(stage: FeatureStage) -> DataFrame:
     return joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).cast("long").alias("impressions"))
 
 
-def holdout_top_ad_hits(stage, holdout_modulus: int = 5) -> DataFrame:
+def holdout_top_ad_hits(stage, holdout_modulus: int = 5, clicked_only: bool = False) -> DataFrame:
     """Hit rate and mean reciprocal rank of the clicked ad on held-out displays.
 
     The model learns from displays whose id is not a multiple of
-    ``holdout_modulus``.  A held-out display has exactly one distinct clicked
+    ``holdout_modulus``; with ``clicked_only`` from their clicked impressions
+    only, so it predicts the clicked ad rather than the shown one.  A held-out display has exactly one distinct clicked
     ad and an event; its candidates are its distinct ads in ascending order,
     ranked in the context of its earliest event row.
     """
     t = stage.tables
     held = F.pmod(F.col("display_id"), F.lit(holdout_modulus)) == 0
-    train = nb.accepted_rows(stage.training_rows().where(~held))
-    model = stage.store.put("holdout_model", nb.fit(train))
+    rows = stage.training_rows().where(~held)
+    if clicked_only:
+        rows = rows.where(F.col("clicked") == 1)
+    model = stage.store.put("holdout_model", nb.fit(nb.accepted_rows(rows)))
 
     clicks = t.clicks_train.where(held)
     per_display = clicks.groupBy("display_id").agg(
         F.array_sort(F.collect_set("ad_id")).alias("_cands"),
         F.collect_set(F.when(F.col("clicked") == 1, F.col("ad_id"))).alias("_clicked"),
     ).where(F.size("_clicked") == 1)
-    first_event = Window.partitionBy("display_id").orderBy(
-        F.col("timestamp").asc_nulls_first(), F.col("platform").asc_nulls_first(), F.col("geo_location").asc_nulls_first()
-    )
-    events = (
-        t.display_events.where(held)
-        .withColumn("_r", F.row_number().over(first_event))
-        .where(F.col("_r") == 1)
-        .drop("_r")
-        .join(per_display.select("display_id"), "display_id", "left_semi")
-    )
+    events = earliest_events(t.display_events.where(held)).join(per_display.select("display_id"), "display_id", "left_semi")
     contexts = context_features(events, stage.country_dictionary())
     requests = per_display.join(events.select("display_id"), "display_id", "left_semi").select(
         "display_id", F.array_join(F.col("_cands").cast("array<string>"), " ").alias("ad_id"), "_cands", "_clicked"
@@ -125,3 +119,8 @@ def run_unmatched_impressions_report(spark, folder: str) -> DataFrame:
 def run_holdout_top_ad_hits(spark, folder: str) -> DataFrame:
     """How often the clicked ad of a held-out display ranks first, and its mean reciprocal rank."""
     return holdout_top_ad_hits(training_stage(spark, folder))
+
+
+def run_clicked_model_holdout_hits(spark, folder: str) -> DataFrame:
+    """The hold-out hit rate and mean reciprocal rank of a model fitted on clicked impressions only."""
+    return holdout_top_ad_hits(training_stage(spark, folder), clicked_only=True)

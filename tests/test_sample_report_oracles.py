@@ -13,6 +13,7 @@ JOBS = {
     "duplicate_key_report": reports.run_duplicate_key_report,
     "unmatched_impressions_report": reports.run_unmatched_impressions_report,
     "holdout_top_ad_hits": reports.run_holdout_top_ad_hits,
+    "clicked_model_holdout_hits": reports.run_clicked_model_holdout_hits,
 }
 
 

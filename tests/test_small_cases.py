@@ -122,3 +122,14 @@ def test_dense_numbering_is_order_independent(spark):
     rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("x")).repartition(7)
     indexed = add_row_index(rows, [F.col("x")], num_partitions=5).collect()
     assert sorted((r["index"], r.x) for r in indexed) == [(i, i) for i in range(1000)]
+
+
+def test_broadcast_size_check(spark):
+    from clickrank.operators.joins import broadcast_if_small, size_estimate
+
+    df = spark.createDataFrame([(1, "abc", [1.0, 2.0]), (None, None, None)], "k long, s string, a array<double>")
+    # Per row: 8 + 8 for the long, text bytes + 8, list length * 16 + 8.
+    assert size_estimate(df) == (2, (16 + 11 + 40) + (16 + 8 + 8))
+    assert broadcast_if_small(df, max_bytes=50) is df
+    assert broadcast_if_small(df, max_rows=1) is df
+    assert broadcast_if_small(df) is not df

@@ -36,6 +36,17 @@ def start_output(spark: SparkSession, path: str) -> None:
     ).partitionBy("batch").text(path)
 
 
+def ensure_header(spark: SparkSession, path: str) -> None:
+    """Write the header line, creating the output if needed; written batches are kept.
+
+    Only the header folder is replaced, so a restarted stream can call this
+    again without losing the batches it wrote before.
+    """
+    spark.createDataFrame([(",".join(COLUMNS), HEADER_BATCH)], "line string, batch int").write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(path)
+
+
 def write_batch(df: DataFrame, path: str, batch: int) -> None:
     """Write (or rewrite) one batch of ranked lists; other batches are left as they are."""
     _write(df.select(*COLUMNS).withColumn("batch", F.lit(batch)), path, "overwrite")

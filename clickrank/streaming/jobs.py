@@ -33,17 +33,19 @@ def stream_csv(spark: SparkSession, folder: str, schema: T.StructType, files_per
     )
 
 
+_GLOB_CHARACTERS = set("*?[]{}\\")
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving at ``path`` (a folder, or one file named by a pattern)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
-        # A file source watches a folder; a single file is named by a pattern in its folder.
-        name = p.getName()
-        dot = name.rfind(".")
-        pattern = name if dot < 0 else f"{name[:dot]}[.]{name[dot + 1:]}"
-        path = f"{p.getParent().toString()}/{pattern}"
+    """Parquet files arriving at ``path``: a folder, or a single file.
+
+    A file source watches folders, so the last part of the path is turned into
+    a pattern matching exactly that name ('t.parquet' becomes '[t].parquet');
+    a pattern matches a file and a folder alike and lists a folder's files.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if name and not (_GLOB_CHARACTERS & set(name)):
+        path = f"{parent}/[{name[0]}]{name[1:]}"
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(schema).parquet(path)
 
 
@@ -120,10 +122,7 @@ def stream_rank_requests(
     """Rank requests as they arrive and append each batch's lists, keyed by batch id."""
     spark = stage.spark
     events = stage.tables.display_events
-    jvm = spark.sparkContext._jvm
-    out = jvm.org.apache.hadoop.fs.Path(output)
-    if not out.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(out):
-        rankings.start_output(spark, output)
+    rankings.ensure_header(spark, output)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         contexts = context_features(requested_events(events, batch), countries)

@@ -164,7 +164,7 @@ def event_context(
     ctx = ctx.join(broadcast_if_small(categories), "document_id", how)
     if documents_meta is not None:
         meta = documents_meta.select("document_id", "source_id", "publisher_id")
-        ctx = ctx.join(meta, "document_id", how)
+        ctx = ctx.join(broadcast_if_small(meta), "document_id", how)
     return ctx.drop("geo_location")
 
 
@@ -275,7 +275,7 @@ class FeatureStage:
             t.display_events, self.country_dictionary(), self.province_dictionary(),
             self.topic_lists(), self.category_lists(), how="inner",
         )
-        ads = t.promoted_content.select("ad_id", F.col("advertiser_id").alias("advertiser"))
+        ads = broadcast_if_small(t.promoted_content.select("ad_id", F.col("advertiser_id").alias("advertiser")))
         return (
             clicks.select("display_id", "ad_id", "clicked")
             .join(ctx, "display_id", "inner")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickrank.operators import naive_bayes as nb
+from clickrank.operators.joins import broadcast_if_small
 from clickrank.plans.features import WIDE_COLUMNS, FeatureStage, event_context
 from clickrank.plans.ranking import context_features, rank_candidates, requested_events
 from clickrank.settings import SCHEMAS
@@ -69,7 +70,7 @@ def enrich_impressions(stage: FeatureStage, impressions: DataFrame) -> DataFrame
         t.display_events, stage.country_dictionary(), stage.province_dictionary(),
         stage.topic_lists(), stage.category_lists(), t.documents_meta, how="left",
     )
-    ads = stage.ad_document_features().select(
+    ads = broadcast_if_small(stage.ad_document_features()).select(
         "ad_id", F.col("advertiser_id").alias("advertiser"),
         "ad_source_id", "ad_publisher_id", "ad_topics", "ad_categories",
     )

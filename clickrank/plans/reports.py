@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.columns import geo_part
 from clickrank.operators import naive_bayes as nb
+from clickrank.operators.joins import broadcast_if_small
 from clickrank.operators.keys import duplicate_keys
 from clickrank.plans.features import FeatureStage, earliest_events
 from clickrank.plans.model import training_stage
@@ -36,8 +37,8 @@ def duplicate_key_report(tables: ClickTables) -> DataFrame:
 def unmatched_impressions_report(stage: FeatureStage) -> DataFrame:
     """Impressions per reason they miss the inner-joined training table ('matched' when none)."""
     t = stage.tables
-    topics = stage.topic_lists().select("document_id", F.lit(True).alias("_t"))
-    categories = stage.category_lists().select("document_id", F.lit(True).alias("_c"))
+    topics = broadcast_if_small(stage.topic_lists().select("document_id", F.lit(True).alias("_t")))
+    categories = broadcast_if_small(stage.category_lists().select("document_id", F.lit(True).alias("_c")))
     per_event = (
         t.display_events.select("display_id", "document_id", "geo_location")
         .join(topics, "document_id", "left")
@@ -50,7 +51,9 @@ def unmatched_impressions_report(stage: FeatureStage) -> DataFrame:
         F.bool_or(geo_part("geo_location", 2).isNotNull()).alias("has_region"),
         F.lit(True).alias("has_event"),
     )
-    ads = t.promoted_content.select("ad_id").where(F.col("ad_id").isNotNull()).distinct().withColumn("has_ad", F.lit(True))
+    ads = broadcast_if_small(
+        t.promoted_content.select("ad_id").where(F.col("ad_id").isNotNull()).distinct().withColumn("has_ad", F.lit(True))
+    )
     joined = t.clicks_train.select("display_id", "ad_id").join(per_display, "display_id", "left").join(ads, "ad_id", "left")
     reason = (
         F.when(F.col("has_event").isNull(), "no_event")

@@ -9,8 +9,8 @@ from tests.compare import assert_same_rows
 
 
 def test_small_case(spark, scratch):
-    # A copied row, a pair known only through one of its copies, a pair with no known
-    # outcome, a display without an event and a display with two event rows.
+    # Made-up rows: a copied row, a pair known only through one of its copies, a pair
+    # with no known outcome, a display without an event and one with two event rows.
     clicks = spark.createDataFrame(
         [(1, 7, 1), (1, 7, 1), (1, 8, 0), (2, 7, None), (2, 8, 0), (2, 8, 1), (3, 7, 0), (4, 8, 0)],
         "display_id long, ad_id long, clicked int",

@@ -123,6 +123,82 @@ def ad_click_rates(
     return everything.unionByName(ads).unionByName(segments).select(*RATE_COLUMNS)
 
 
+def smoothed_ad_rates(clicks_train: DataFrame, store: TableStore, prior: float = PRIOR_IMPRESSIONS):
+    """Per ad its smoothed click rate, and the overall rate an ad without impressions gets."""
+    pairs = impressions_with_outcome(clicks_train)
+    per_ad = store.put(
+        "ad_click_totals",
+        pairs.groupBy("ad_id").agg(
+            F.count(F.lit(1)).cast("long").alias("impressions"),
+            F.sum(F.when(F.col("clicked") > 0, 1).otherwise(0)).cast("long").alias("clicks"),
+        ),
+    )
+    total = per_ad.agg(
+        F.coalesce(F.sum("impressions"), F.lit(0)).alias("impressions"), F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks")
+    ).first()
+    p_all = total["clicks"] / total["impressions"] if total["impressions"] else 0.0
+    rates = per_ad.select(
+        "ad_id", ((F.col("clicks") + F.lit(prior) * F.lit(p_all)) / (F.col("impressions") + F.lit(prior))).alias("rate")
+    )
+    return rates, p_all
+
+
+# Rates closer than this are equal when ranking, so ties go to the lower ad id.
+RATE_DECIMALS = 12
+
+
+def click_rate_holdout_hits(
+    clicks_train: DataFrame, display_events: DataFrame, store: TableStore, holdout_modulus: int = 5
+) -> DataFrame:
+    """Hit rate and mean reciprocal rank of the clicked ad when candidates are ranked by click rate.
+
+    The same held-out displays as the model's evaluation: display ids that are
+    multiples of ``holdout_modulus`` with exactly one distinct clicked ad and
+    an event.  Rates are learnt on the other displays; a candidate ranks by
+    its smoothed rate (the overall rate for an unseen ad), higher first, ties
+    to the lower id.  The clicked ad's position is one plus the candidates
+    ahead of it, counted per display without building lists.
+    """
+    held = F.pmod(F.col("display_id"), F.lit(holdout_modulus)) == 0
+    rates, p_all = smoothed_ad_rates(clicks_train.where(~held), store)
+    clicks = clicks_train.where(held).select("display_id", "ad_id", "clicked")
+    judged = (
+        clicks.groupBy("display_id")
+        .agg(F.collect_set(F.when(F.col("clicked") == 1, F.col("ad_id"))).alias("_clicked"))
+        .where(F.size("_clicked") == 1)
+        .select("display_id", F.col("_clicked")[0].alias("clicked_ad"))
+        .join(display_events.select("display_id"), "display_id", "left_semi")
+    )
+    candidates = clicks.select("display_id", "ad_id").distinct().join(judged, "display_id")
+    scored = candidates.join(broadcast_if_small(rates), "ad_id", "left").select(
+        "display_id", "ad_id", "clicked_ad", F.round(F.coalesce("rate", F.lit(p_all)), RATE_DECIMALS).alias("rate")
+    )
+    clicked_rate = scored.where(F.col("ad_id") == F.col("clicked_ad")).select(
+        "display_id", F.col("rate").alias("_clicked_rate")
+    )
+    ahead = (F.col("rate") > F.col("_clicked_rate")) | (
+        (F.col("rate") == F.col("_clicked_rate")) & (F.col("ad_id") < F.col("clicked_ad"))
+    )
+    positions = scored.join(clicked_rate, "display_id").groupBy("display_id").agg(
+        (F.lit(1) + F.sum(F.when(ahead, 1).otherwise(0))).alias("_rank")
+    )
+    return positions.agg(
+        F.count(F.lit(1)).cast("long").alias("displays"),
+        F.coalesce(F.sum(F.when(F.col("_rank") == 1, 1).otherwise(0)), F.lit(0)).cast("long").alias("hits"),
+        F.avg(1.0 / F.col("_rank")).alias("mrr"),
+    ).select(
+        "displays", "hits",
+        F.try_divide(F.col("hits").cast("double"), F.col("displays").cast("double")).alias("hit_rate"),
+        "mrr",
+    )
+
+
+def run_click_rate_holdout_hits(spark, folder: str) -> DataFrame:
+    """The hold-out hit rate and mean reciprocal rank of ranking candidates by their smoothed click rate."""
+    t = ClickTables(spark, folder)
+    return click_rate_holdout_hits(t.clicks_train, t.display_events, TableStore(spark))
+
+
 def run_ad_click_rates(spark, folder: str) -> DataFrame:
     """Smoothed click-through rates overall, per ad, and per ad, country and platform."""
     t = ClickTables(spark, folder)

@@ -50,3 +50,25 @@ def test_empty_input_gives_one_overall_row(spark, scratch):
 
 def test_matches_reference_sql(spark, sf001):
     assert_same_rows(rates.run_ad_click_rates(spark, sf001), reference_sql("ad_click_rates"), sf001)
+
+
+def test_click_rate_holdout_matches_reference_sql(spark, sf001):
+    got = rates.run_click_rate_holdout_hits(spark, sf001)
+    assert_same_rows(got, reference_sql("click_rate_holdout_hits"), sf001)
+    assert got.first().displays > 0
+
+
+def test_click_rate_holdout_small_case(spark, scratch):
+    # Made-up rows.  Rates learnt on displays 1 and 2 (overall 1/2): ad 7 6/11, ad 8 1/2, ad 9 5/11;
+    # unseen ad 11 gets 1/2 and ranks after ad 8 on the tie.  Display 15 has two clicked ads and
+    # display 20 no event, so only 5 (clicked ad 9 ranks 4th) and 10 (clicked ad 7 ranks 1st) count.
+    clicks = spark.createDataFrame(
+        [(1, 7, 1), (1, 8, 0), (2, 8, 1), (2, 9, 0),
+         (5, 8, 0), (5, 7, 0), (5, 9, 1), (5, 11, 0), (10, 7, 1), (10, 8, 0),
+         (15, 7, 1), (15, 8, 1), (20, 7, 1)],
+        "display_id long, ad_id long, clicked int",
+    )
+    events = spark.createDataFrame([(5,), (10,), (15,)], "display_id long")
+    r = rates.click_rate_holdout_hits(clicks, events, TableStore(spark, scratch)).first()
+    assert (r.displays, r.hits) == (2, 1)
+    assert r.hit_rate == pytest.approx(0.5) and r.mrr == pytest.approx((1 / 4 + 1) / 2)

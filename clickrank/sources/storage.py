@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +27,15 @@ class TableStore:
 
     ``put`` replaces a table entirely (a missing one is simply created) and
     returns the stored rows read back, which cuts the lineage of what follows.
+    Without an explicit root every store gets its own folder, so stages over
+    different inputs in one application never replace each other's tables
+    while results read from them are still in use.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         if root is None:
-            root = f"{work_dir(spark)}/clickrank-{spark.sparkContext.applicationId}/tables"
+            root = f"{work_dir(spark)}/clickrank-{spark.sparkContext.applicationId}/tables-{uuid.uuid4().hex[:16]}"
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:

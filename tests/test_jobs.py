@@ -83,3 +83,13 @@ def test_scoring_with_loaded_model_matches_ranking(spark, sf001):
     got = stage.ranked()
     assert_same_rows(got, reference_sql("rank_submission"), sf001)
     assert isinstance(ranking.RankingStage, type)
+
+
+def test_stages_over_different_inputs_keep_their_own_tables(spark, sf0001, data_root):
+    from clickrank.plans import features
+
+    odd = os.path.join(data_root, "odd")
+    first = features.run_training_set(spark, sf0001)
+    rows = sorted(first.collect())
+    features.run_training_set(spark, odd if os.path.isdir(odd) else sf0001).count()
+    assert sorted(first.collect()) == rows

@@ -44,9 +44,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, files_p
     a pattern matching exactly that name ('t.parquet' becomes '[t].parquet');
     a pattern matches a file and a folder alike and lists a folder's files.
     """
-    parent, _, name = path.rstrip("/").rpartition("/")
+    parent, separator, name = path.rstrip("/").rpartition("/")
     if name and not (_GLOB_CHARACTERS & set(name)):
-        path = f"{parent}/[{name[0]}]{name[1:]}"
+        path = f"{parent}{separator}[{name[0]}]{name[1:]}"
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(schema).parquet(path)
 
 

@@ -1,6 +1,6 @@
 """The operators of this package applied to the corpus tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.chat_format import format_conversations, read_conversations, text_part
@@ -10,6 +10,7 @@ from clickrank.llm.license_scan import find_licenses
 from clickrank.llm.near_duplicates import near_duplicate_classes
 from clickrank.llm.page_text import extract_pages
 from clickrank.llm.passage_dedup import remove_repeated_passages
+from clickrank.llm.personal_data import find_personal_data
 from clickrank.llm.piece_sampling import join_pieces, load_pieces, sample_pieces
 from clickrank.llm.quality_rules import judge, learn_rules, text_statistics
 from clickrank.sources.storage import TableStore
@@ -50,6 +51,25 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers and places of personal data in every document."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    kinds = ["email", "ip", "card", "phone"]
+
+    def listed(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    def written(*names: str) -> Column:
+        return F.array_join(F.concat(*map(listed, names)), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(written(*kinds), 256).alias("base_sha256"),
+        written(*kinds, "identifier").alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that stand in benchmark windows, and the items they are from."""
     hits = benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -132,7 +132,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
         raise ValueError(f"a passage has {PERIOD} words at least")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    anchors = with_first(named.mapInArrow(_anchors(window), "anchor long, doc_id long, place int"), "anchor", ["doc_id"])
+    anchors = with_first(named.mapInArrow(_anchors(window), "anchor long, doc_id long, place int"), "anchor", ["doc_id", "place"])
     around = anchors.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     windows = named.join(around, "doc_id").mapInArrow(_windows(window), "passage long, doc_id long, place int")
     later = with_first(windows, "passage", ["doc_id", "place"]).where("struct(doc_id, place) > first")

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 def with_first(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Keep the rows whose ``key`` occurs in several rows, and add the smallest of them.
 
-    ``first`` is the smallest ``order`` tuple among the rows of the key.  Counts and
-    minima are summed up before the shuffle, so a key that holds a large part of all
-    rows costs one row per task there.  The join that leads back to the rows has one
-    row per key on its other side, so Spark may split a hot key over many tasks.
+    ``first`` is the smallest ``order`` tuple among the rows of the key.  The rows are dealt by
+    key once; counts and minima and the join back to the rows both use that one shuffle.  Both
+    stream through the sorted rows of a key and hold none of them, so a key with a large part
+    of all rows takes its task longer, but no more memory.
     """
+    dealt = rows.select(key, *order).repartition(key)
     firsts = (
-        rows.groupBy(key)
+        dealt.groupBy(key)
         .agg(F.min(F.struct(*order)).alias("first"), F.count(F.lit(1)).alias("n_rows"))
-        .where("n_rows > 1")
+        .where("n_rows > 1 AND first IS NOT NULL")  # reads all columns, as the join does, so they share the shuffle
         .drop("n_rows")
     )
-    return rows.join(firsts, key)
+    return dealt.join(firsts, key)

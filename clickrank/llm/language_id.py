@@ -80,7 +80,9 @@ def _normalised(points: np.ndarray, first: np.ndarray, codes: np.ndarray) -> tup
     """Codes of letters, with one blank for what stands between them; and where texts begin."""
     found = codes[np.minimum(points, len(codes) - 1)]
     letter = found > 0
-    keep = letter | np.append(False, letter[:-1])
+    after_letter = np.append(False, letter[:-1])[: len(letter)]
+    after_letter[first[:-1][first[:-1] < len(letter)]] = False
+    keep = letter | after_letter
     begins = np.concatenate([[0], np.cumsum(keep)])[first]
     return found[keep], begins
 

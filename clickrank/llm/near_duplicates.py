@@ -41,7 +41,7 @@ SIMILARITY = 75
 
 #: So many of the most common shingles are left out of the first try.  They are sent to every
 #: task (8 bytes each).  The number bears on speed only, never on the result.
-COMMON = 100_000
+COMMON = 1_000_000
 
 #: Documents from which on a signature's documents are compared in blocks, not in pairs.
 LARGE = 32
@@ -263,9 +263,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: int = SIMILARITY, w
     groups = store.put("groups", with_first(originals, "signature", ["doc_id"]).select("signature", "doc_id", F.col("first.doc_id").alias("hub")))
     members = store.put("members", named.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"))
 
+    n_shingles = sets.groupBy("doc_id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+
     def linked(pairs: DataFrame) -> DataFrame:
+        """Similar pairs; those whose sizes rule it out are dropped before texts are fetched."""
+        sized = pairs.join(n_shingles.toDF("a", "least_a", "most_a"), "a").join(n_shingles.toDF("b", "least_b", "most_b"), "b")
+        possible = sized.where(f"100 * most_a >= {similarity} * least_b AND 100 * most_b >= {similarity} * least_a")
         return (
-            pairs.join(members.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            possible.select("a", "b").join(members.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(members.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b")
             .mapInArrow(_similar(similarity, width), "a long, b long")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.repeats import with_first
 from clickrank.llm.words import Words, as_signed, chunks, separator_table
+from clickrank.sources.storage import TableStore
 
 #: A perfect difference cover: its differences modulo the period give every residue.
 PERIOD = 13
@@ -133,12 +134,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     anchors = with_first(named.mapInArrow(_anchors(window), "anchor long, doc_id long, place int"), "anchor", ["doc_id", "place"])
-    around = anchors.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    windows = named.join(around, "doc_id").mapInArrow(_windows(window), "passage long, doc_id long, place int")
+    around = TableStore(documents.sparkSession).put("around", anchors.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+
+    def with_places(places: DataFrame) -> DataFrame:
+        """All texts with the places of each; both uses share one shuffle of the texts."""
+        return texts.join(places, "doc_id", "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>")))
+
+    windows = with_places(around).mapInArrow(_windows(window), "passage long, doc_id long, place int")
     later = with_first(windows, "passage", ["doc_id", "place"]).where("struct(doc_id, place) > first")
     gone = later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    return (
-        texts.join(gone, "doc_id", "left")
-        .withColumn("places", F.coalesce("places", F.array().cast("array<int>")))
-        .mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")
-    )
+    return with_places(gone).mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")

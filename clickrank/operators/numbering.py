@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrank.sources.storage import TableStore
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -42,6 +44,8 @@ def add_row_index(
         F.shiftright("_rid", _POSITION_BITS).alias("_part"),
         F.col("_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
     )
+    # Stored once: rows and counts must come from the same ranges, whatever Spark plans later.
+    tagged = TableStore(df.sparkSession).put("ranged", tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: a bounded table, safe to broadcast.
@@ -86,6 +90,8 @@ def add_scan_index(df: DataFrame, name: str = "index", start: int = 0) -> DataFr
         F.shiftright("_rid", _POSITION_BITS).alias("_part"),
         F.col("_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
     )
+    # Stored once: rows and counts must come from the same ranges, whatever Spark plans later.
+    tagged = TableStore(df.sparkSession).put("ranged", tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

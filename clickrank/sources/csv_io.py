@@ -28,6 +28,7 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {
     "header": "true",
+    "multiLine": "true",  # quoted text may hold line breaks
     "escape": '"',
     "nullValue": _NO_NULL_TEXT,
     "ignoreLeadingWhiteSpace": "false",

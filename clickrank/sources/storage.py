@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -11,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it; only when that is
-    unset is a local folder made and registered as the checkpoint folder.
+    It is the one that ``spark.checkpoint.dir`` or ``setCheckpointDir`` names.  Only a session
+    on a single machine may do without: it gets a temporary folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clickrank-")
         spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 

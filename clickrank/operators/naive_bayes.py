@@ -233,26 +233,31 @@ def _block_summary(model: pd.DataFrame, contexts: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def context_summary(model: DataFrame, contexts: DataFrame, classes_per_block: int = 50_000) -> DataFrame:
+def context_summary(model: DataFrame, contexts: DataFrame, classes_per_block: int = 5_000) -> DataFrame:
     """For each distinct context (``x_*`` columns): best class over all classes and the normaliser.
 
     Returns the ``x_*`` columns, ``best_ad_id`` (highest score, ties to the
     lowest id), ``best_score`` and ``log_norm`` (log of the sum of exp(score)
-    over all classes).  Classes are split into blocks; every context meets
-    every block inside one vectorised task, and blocks combine by their
-    maxima, so no context-by-class rows are ever written or shuffled.
+    over all classes).  Classes are split into blocks, and contexts into as many
+    parts as keep the cluster busy; each part meets every block in a vectorised
+    task of its own, and blocks combine by their maxima, so no context-by-class
+    rows are ever written or shuffled.
     """
     n_classes = model.count()
     blocks = max(1, math.ceil(n_classes / classes_per_block))
-    m = model.select("ad_id", "log_prior", "log_theta").withColumn(
-        "_block", F.pmod(F.xxhash64("ad_id"), F.lit(blocks))
-    )
-    ctx = contexts.select(*X).distinct().withColumn(
-        "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    )
+    split = max(1, math.ceil(2 * model.sparkSession.sparkContext.defaultParallelism / blocks))
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    keys = ["_block", "_part"]
+    m = model.select("ad_id", "log_prior", "log_theta", F.pmod(F.xxhash64("ad_id"), F.lit(blocks)).alias("_block"), each(split).alias("_part"))
+    ctx = contexts.select(*X).distinct().select(*X, each(blocks).alias("_block"), F.pmod(F.xxhash64(*X), F.lit(split)).alias("_part"))
+    # An explicit number of partitions is kept, where small ones would be merged into one task.
+    m, ctx = (side.repartition(blocks * split, *keys) for side in (m, ctx))
     schema = ", ".join(f"{c} double" for c in X) + ", top double, best_ad_id long, peak double, mass double"
-    parts = m.groupBy("_block").cogroup(ctx.groupBy("_block")).applyInPandas(
-        lambda a, b: _block_summary(a.drop(columns="_block"), b.drop(columns="_block")), schema
+    parts = m.groupBy(*keys).cogroup(ctx.groupBy(*keys)).applyInPandas(
+        lambda a, b: _block_summary(a.drop(columns=keys), b.drop(columns=keys)), schema
     )
     combined = parts.groupBy(*X).agg(
         F.max("top").alias("_top"),

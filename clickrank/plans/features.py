@@ -20,6 +20,7 @@ from clickrank.operators.joins import broadcast_if_small
 from clickrank.operators.keys import assert_unique
 from clickrank.operators.lists import code_lists
 from clickrank.operators.numbering import dense_codes, take_first
+from clickrank.sources.csv_io import export_csv
 from clickrank.sources.storage import TableStore
 from clickrank.sources.tables import ClickTables
 
@@ -31,6 +32,8 @@ WIDE_COLUMNS = TRAINING_COLUMNS + (
     "source_id", "publisher_id", "ad_source_id", "ad_publisher_id", "ad_topics", "ad_categories",
 )
 
+MODEL_COLUMNS = ("display_id", "ad_id", "clicked", "platform", "dow", "month", "state")
+
 # Working-set size of the feature stage: the first million impressions.
 SUBSAMPLE_ROWS = 1_000_000
 
@@ -243,15 +246,19 @@ class FeatureStage:
             ),
         )
 
+    def events_to_code(self) -> DataFrame:
+        """The display events whose countries and regions are numbered."""
+        return self.tables.display_events
+
     def country_dictionary(self) -> DataFrame:
         if "country_dictionary" not in self._built:
-            d = self._stored("country_dictionary", lambda: country_dictionary(self.tables.display_events))
+            d = self._stored("country_dictionary", lambda: country_dictionary(self.events_to_code()))
             assert_unique(d, "state", "country dictionary")
         return self._built["country_dictionary"]
 
     def province_dictionary(self) -> DataFrame:
         if "province_dictionary" not in self._built:
-            d = self._stored("province_dictionary", lambda: province_dictionary(self.tables.display_events))
+            d = self._stored("province_dictionary", lambda: province_dictionary(self.events_to_code()))
             assert_unique(d, "province", "province dictionary")
         return self._built["province_dictionary"]
 
@@ -264,7 +271,7 @@ class FeatureStage:
         )
 
     def impression_subsample(self, n: int = SUBSAMPLE_ROWS) -> DataFrame:
-        return self._stored("impression_subsample", lambda: impression_subsample(self.tables.clicks_train, n))
+        return self._stored(f"impression_subsample_{n}", lambda: impression_subsample(self.tables.clicks_train, n))
 
     def training_set(self, impressions: DataFrame | None = None) -> DataFrame:
         """The inner-joined table: only impressions with every part matched."""
@@ -303,6 +310,38 @@ class FeatureStage:
             .select(*WIDE_COLUMNS)
         )
 
+    def model_rows(self) -> DataFrame:
+        """The columns a model learns from, with one row for each row of the wide table.
+
+        Pages and ads whose keys repeat multiply rows there.  Here such keys are counted, and the
+        joins that only add columns are left out.
+        """
+        t = self.tables
+        pages = t.documents_meta.groupBy("document_id").agg(F.count(F.lit(1)).alias("_pages")).where("_pages > 1")
+        pages = broadcast_if_small(self._stored("repeated_pages", lambda: pages))
+        promoted = t.promoted_content.select("ad_id", "document_id").join(pages, "document_id", "left")
+        ads = promoted.groupBy("ad_id").agg(F.sum(F.coalesce("_pages", F.lit(1))).alias("_ads")).where("_ads > 1")
+        ads = broadcast_if_small(self._stored("repeated_ads", lambda: ads))
+        countries = broadcast_if_small(self.country_dictionary()).select(F.col("state").alias("_country"), F.col("index").alias("state"))
+        date = calendar_date("timestamp")
+        events = (
+            t.display_events.select(
+                "display_id", "document_id", "platform", day_of_week(date).alias("dow"), month_of_year(date).alias("month"),
+                geo_part("geo_location", 1).alias("_country"),
+            )
+            .join(countries, "_country", "left")
+            .join(pages, "document_id", "left")
+            .drop("document_id", "_country")
+        )
+        copies = (F.coalesce("_pages", F.lit(1)) * F.coalesce("_ads", F.lit(1))).cast("int")
+        return (
+            t.clicks_train.select("display_id", "ad_id", "clicked")
+            .join(events, "display_id", "left")
+            .join(ads, "ad_id", "left")
+            .select(*MODEL_COLUMNS, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"))
+            .drop("_copy")
+        )
+
     def stored_training_set(self) -> DataFrame:
         return self._stored("training_set", self.training_set)
 
@@ -389,8 +428,10 @@ def run_training_set(spark, folder: str) -> DataFrame:
 
 
 def run_wide_training_set(spark, folder: str) -> DataFrame:
-    """The left-joined training table with both pages' features, stored."""
-    return _stage(spark, folder).stored_wide_training_set()
+    """The left-joined training table with both pages' features, stored and exported as header CSV."""
+    stage = _stage(spark, folder)
+    export_csv(stage.stored_wide_training_set(), stage.store.path("wide_training_set_csv"))
+    return stage.stored_wide_training_set()
 
 
 def run_subsample_training_set(spark, folder: str) -> DataFrame:

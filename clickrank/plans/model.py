@@ -16,10 +16,10 @@ from clickrank.sources.tables import ClickTables
 
 
 class TrainingStage(FeatureStage):
-    """Feature stage plus the model fitted on the wide training table."""
+    """Feature stage plus the model fitted on all impressions."""
 
     def training_rows(self) -> DataFrame:
-        return self.stored_wide_training_set()
+        return self._stored("model_rows", self.model_rows)
 
     def accepted(self, rows: DataFrame | None = None) -> DataFrame:
         return nb.accepted_rows(self.training_rows() if rows is None else rows)
@@ -33,7 +33,8 @@ class TrainingStage(FeatureStage):
             rows = self.training_rows()
             with ThreadPoolExecutor(max_workers=1) as pool:
                 rejected = pool.submit(self.store.put, "rejected_training_rows", nb.rejected_rows(rows))
-                classes = nb.fit(nb.accepted_rows(rows))
+                # The total needs the counts again, so they are stored instead of taken twice.
+                classes = nb.finalize(self.store.put("class_statistics", nb.class_statistics(nb.accepted_rows(rows))))
                 save_model(self.spark, self.model_path(), classes, self.country_dictionary(), self.province_dictionary())
                 rejected.result()
             self._built["model"] = load_model(self.spark, self.model_path()).classes
@@ -178,7 +179,7 @@ def run_ad_label_domain(spark, folder: str) -> DataFrame:
 
 
 def run_count_training_classes(spark, folder: str) -> DataFrame:
-    """Training rows and distinct ad classes of the wide training table."""
+    """Training rows and distinct ad classes."""
     rows = training_stage(spark, folder).training_rows()
     return rows.agg(
         F.count(F.lit(1)).cast("long").alias("training_rows"),

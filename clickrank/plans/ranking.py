@@ -21,6 +21,8 @@ from clickrank.plans.features import encode_geo
 from clickrank.plans.model import TrainingStage, training_stage
 from clickrank.sources.csv_io import export_csv, read_csv
 from clickrank.settings import SCHEMAS
+from clickrank.sources.model_store import load_model
+from clickrank.sources.tables import ClickTables
 
 
 def requested_events(display_events: DataFrame, requests: DataFrame) -> DataFrame:
@@ -206,6 +208,20 @@ def ranking_stage(spark: SparkSession, folder: str) -> RankingStage:
     return RankingStage(training_stage(spark, folder).tables)
 
 
+class TrainedStage(TrainingStage):
+    """Trains with codes of the places that training displays name, so later requests change nothing."""
+
+    def events_to_code(self) -> DataFrame:
+        return self.tables.display_events.join(self.tables.clicks_train.select("display_id"), "display_id", "left_semi")
+
+
+def rank_with_stored_model(requests: DataFrame, display_events: DataFrame, model_path: str) -> DataFrame:
+    """Rank requests with a model stored earlier; only the model, the requests and their events are read."""
+    stored = load_model(requests.sparkSession, model_path)
+    contexts = context_features(requested_events(display_events, requests), stored.countries)
+    return rank_candidates(requests, contexts, stored.classes)
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_events_for_requests(spark, folder: str) -> DataFrame:
@@ -257,6 +273,14 @@ def run_rank_submission(spark, folder: str) -> DataFrame:
     return stage.write_ranked(stage.ranked())
 
 
+def run_rank_with_stored_model(spark, folder: str) -> DataFrame:
+    """Store a model, then rank the requests from it alone, written as header CSV and read back."""
+    trained = TrainedStage(ClickTables(spark, folder))
+    trained.model()
+    stage = ranking_stage(spark, folder)
+    return stage.write_ranked(rank_with_stored_model(stage.requests(), stage.tables.display_events, trained.model_path()))
+
+
 def run_rank_submission_ascending(spark, folder: str) -> DataFrame:
     """Ranked candidate lists, least likely first."""
     return ranking_stage(spark, folder).ranked(ascending=True)

@@ -10,6 +10,7 @@ from clickrank.operators.sampling import sample_fraction, sample_rows
 from clickrank.plans.features import WIDE_COLUMNS, FeatureStage
 from clickrank.plans.model import model_accuracy, training_stage
 from clickrank.operators import naive_bayes as nb
+from clickrank.sources.storage import TableStore
 from clickrank.sources.tables import ClickTables
 
 # Sample sizes of the feature stage: ten million impressions, then up to a
@@ -39,6 +40,8 @@ def sample_displays(
 ) -> DataFrame:
     """Up to ``displays`` displays of an impression sample; displays with more ads are likelier."""
     ids = sample_impressions(clicks_train, rows, seed).select("display_id").distinct()
+    # Drawing reads its input more than once, so the first sample is stored.
+    ids = TableStore(clicks_train.sparkSession).put("displays_of_sample", ids)
     return sample_rows(ids, displays, seed + 1, unique=True)
 
 
@@ -72,10 +75,12 @@ def run_count_sampled_displays(spark, folder: str) -> DataFrame:
     return sampled.agg(F.count(F.lit(1)).cast("long").alias("sampled_displays"))
 
 
-def run_sampled_wide_training_set(spark, folder: str) -> DataFrame:
-    """The wide training table restricted to impressions of the sampled displays."""
+def run_sampled_wide_training_set(spark, folder: str, displays: int | None = SAMPLE_DISPLAYS) -> DataFrame:
+    """The wide training table restricted to impressions of ``displays`` sampled displays, or all of it for None."""
     stage = FeatureStage(ClickTables(spark, folder))
-    sampled = stage.store.put("sample_displays", sample_displays(stage.tables.clicks_train))
+    if displays is None:
+        return stage.stored_wide_training_set()
+    sampled = stage.store.put("sample_displays", sample_displays(stage.tables.clicks_train, displays=displays))
     return stage.stored_wide_training_set().join(sampled, "display_id", "left_semi").select(*WIDE_COLUMNS)
 
 
@@ -113,13 +118,13 @@ def run_indexed_impressions(spark, folder: str) -> DataFrame:
     return indexed_impressions(ClickTables(spark, folder).clicks_train)
 
 
-def run_validation_slice(spark, folder: str) -> DataFrame:
+def run_validation_slice(spark, folder: str, offset: int = SLICE_OFFSET, n: int = SLICE_ROWS) -> DataFrame:
     """The held-out slice of the wide training table."""
-    return validation_slice(training_stage(spark, folder).training_rows())
+    return validation_slice(training_stage(spark, folder).stored_wide_training_set(), offset, n)
 
 
 def run_validation_slice_accuracy(spark, folder: str, offset: int = SLICE_OFFSET, n: int = SLICE_ROWS) -> DataFrame:
     """Top-class accuracy of the model on the held-out slice."""
     stage = training_stage(spark, folder)
-    held_out = validation_slice(stage.training_rows(), offset, n)
+    held_out = validation_slice(stage.stored_wide_training_set(), offset, n)
     return model_accuracy(stage.model(), nb.accepted_rows(held_out))

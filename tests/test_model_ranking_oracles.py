@@ -52,3 +52,10 @@ def test_several_passes_multiply_statistics(spark, sf001):
         assert math.isclose(r.log_prior, once[ad].log_prior, abs_tol=1e-12)
         total = sum(r.feature_sums)
         assert r.log_theta == pytest.approx([math.log(s + 1) - math.log(total + 4) for s in r.feature_sums])
+
+
+def test_stored_model_ranks_with_codes_of_training_displays(spark, sf001):
+    every, trained = "FROM display_events) AS s", "FROM display_events WHERE display_id IN (SELECT display_id FROM clicks_train)) AS s"
+    sql = reference_sql("rank_submission")
+    assert every in sql
+    assert_same_rows(ranking.run_rank_with_stored_model(spark, sf001), sql.replace(every, trained), sf001)

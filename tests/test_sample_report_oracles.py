@@ -20,3 +20,18 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(JOBS[name](spark, sf001), reference_sql(name), sf001)
+
+
+def test_slice_of_small_offset(spark, sf001):
+    """A slice from the middle of the table holds the rows that plain SQL finds there."""
+    sql = reference_sql("wide_training_set")
+    sliced = f"SELECT * FROM ({sql.strip().rstrip(';')}) AS w ORDER BY ALL NULLS FIRST LIMIT 700 OFFSET 20000"
+    assert_same_rows(samples.run_validation_slice(spark, sf001, offset=20_000, n=700), sliced, sf001)
+
+
+def test_sampled_wide_rows(spark, sf0001):
+    every = samples.run_sampled_wide_training_set(spark, sf0001, displays=None)
+    some = samples.run_sampled_wide_training_set(spark, sf0001, displays=50)
+    ids = [r[0] for r in some.select("display_id").distinct().collect()]
+    assert len(ids) == 50
+    assert sorted(map(str, some.collect())) == sorted(map(str, every.where(every.display_id.isin(ids)).collect()))

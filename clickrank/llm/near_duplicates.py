@@ -18,6 +18,10 @@ come from partition-and-enumerate signatures:
 Documents with equal sets count once.  Those that share a signature are tested against the
 first of them, which makes classes.  Where a signature still holds several classes, their
 documents are tested against each other: in pairs, or where they are many in blocks.
+
+Most pairs are told apart by sketches: counts of a set's shingles by hash, a byte per count.
+Two sets differ in at least as many shingles as their counts do, so no similar pair is lost.
+Texts are fetched for the pairs that are left.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,6 +35,7 @@ from pyspark.sql import functions as F
 from clickrank.llm.components import connected_components
 from clickrank.llm.repeats import with_first
 from clickrank.llm.words import Words, as_signed, chunks, mix, separator_table
+from clickrank.operators.joins import broadcast_if_small
 from clickrank.sources.storage import TableStore
 
 #: Words in a shingle.
@@ -153,6 +158,50 @@ def _signatures(similarity: int, width: int, common: Broadcast) -> Callable[[Ite
     return run
 
 
+def _sketches(owner: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Shingles of each set counted by hash in a power of two of bytes, about one for three shingles."""
+    cells = np.int64(1) << np.maximum(_band(sizes) - 1, 3).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(cells)])
+    cell = first[owner] + (shingles & (cells[owner] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(cell, minlength=first[-1]), 255).astype(np.uint8)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(counts)])
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """Sets with these sketches differ in so many shingles or more."""
+    short, long = sorted((np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)), key=len)
+    folded = long.reshape(-1, len(short)).sum(axis=0)
+    return int(np.abs(np.minimum(folded, 255) - short).sum())
+
+
+def _maybe_similar(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep the pairs whose sizes and sketches don't rule out that they are similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch.column(f"n_shingles_{side}").to_numpy() for side in "ab"]
+            sketches = zip(*[batch.column(f"sketch_{side}").to_pylist() for side in "ab"], strict=True)
+            apart = np.fromiter((_least_difference(a, b) for a, b in sketches), np.int64, batch.num_rows)
+            apart = np.maximum(apart, np.abs(sizes[0] - sizes[1]))
+            maybe = (100 + similarity) * apart <= (100 - similarity) * (sizes[0] + sizes[1])
+            yield batch.select(["a", "b"]).filter(pa.array(maybe))
+
+    return run
+
+
+def _with_both(pairs: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored pairs ``a, b`` of ids with the columns of both rows, named ``<column>_a`` and ``<column>_b``.
+
+    Rows are dealt by pair, so one that is in very many pairs doesn't make a large task.
+    """
+    pairs = broadcast_if_small(pairs)
+    a, b = (
+        rows.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]).join(pairs, side)
+        for side in "ab"
+    )
+    return a.join(b, ["a", "b"])
+
+
 def _sizes(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -163,6 +212,7 @@ def _sizes(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": sizes.astype(np.int64),
                 "contents": as_signed(mix(contents + sizes.astype(np.uint64))),
+                "sketch": _sketches(owner, shingles, sizes),
             })
 
     return run
@@ -250,34 +300,25 @@ def near_duplicate_classes(documents: DataFrame, similarity: int = SIMILARITY, w
     named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     common = documents.sparkSession.sparkContext.broadcast(_common_shingles(named, width))
     signed = named.mapInArrow(_signatures(similarity, width, common), "signature long, doc_id long")
-    sets = store.put("sets", texts.mapInArrow(_sizes(width), "doc_id long, n_shingles long, contents long"))
-    copies = with_first(sets.where("n_shingles > 0"), "contents", ["doc_id"]).select(
-        "doc_id", F.col("first.doc_id").alias("original")
-    )
+    sets = store.put("sets", texts.mapInArrow(_sizes(width), "doc_id long, n_shingles long, contents long, sketch binary"))
+    equal = with_first(sets.where("n_shingles > 0"), "contents", ["doc_id"]).where("doc_id <> first.doc_id")
+    copies = store.put("copies", equal.select("doc_id", F.col("first.doc_id").alias("original")).distinct())
     originals = (
         with_first(signed, "signature", ["doc_id"])
-        .join(copies.where("doc_id <> original").distinct(), "doc_id", "left")
+        .join(broadcast_if_small(copies), "doc_id", "left")
         .select("signature", F.coalesce("original", "doc_id").alias("doc_id"))
         .distinct()
     )
     groups = store.put("groups", with_first(originals, "signature", ["doc_id"]).select("signature", "doc_id", F.col("first.doc_id").alias("hub")))
-    members = store.put("members", named.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"))
-
-    n_shingles = sets.groupBy("doc_id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Similar pairs; those whose sizes rule it out are dropped before texts are fetched."""
-        sized = pairs.join(n_shingles.toDF("a", "least_a", "most_a"), "a").join(n_shingles.toDF("b", "least_b", "most_b"), "b")
-        possible = sized.where(f"100 * most_a >= {similarity} * least_b AND 100 * most_b >= {similarity} * least_a")
-        return (
-            possible.select("a", "b").join(members.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(members.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_similar(similarity, width), "a long, b long")
-        )
+    def linked(name: str, pairs: DataFrame) -> DataFrame:
+        """Similar pairs.  Sketches are compared first, then texts."""
+        sketched = _with_both(store.put(f"{name}_pairs", pairs), sets, ["n_shingles", "sketch"])
+        near = store.put(f"{name}_near", sketched.mapInArrow(_maybe_similar(similarity), "a long, b long").distinct())
+        return _with_both(near, named, ["text"]).select("a", "b", "text_a", "text_b").mapInArrow(_similar(similarity, width), "a long, b long")
 
     hubs = groups.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    classes = connected_components(store.put("to_hubs", linked(hubs)), store, "classes")
+    classes = connected_components(store.put("to_hubs", linked("hub", hubs)), store, "classes")
     labelled = (
         groups.where("doc_id <> hub")
         .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -298,7 +339,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: int = SIMILARITY, w
         .distinct()
     )
     crowds = store.put("crowds", opened.where(F.col("n") >= LARGE).select("hub", "doc_id").distinct())
-    links = store.put("links", linked(across).unionByName(_linked_in_crowds(crowds, members, similarity, width)))
+    members = store.put("members", named.join(broadcast_if_small(crowds.select("doc_id").distinct()), "doc_id", "left_semi"))
+    links = store.put("links", linked("across", across).unionByName(_linked_in_crowds(crowds, members, similarity, width)))
     found = classes.toDF("a", "b").unionByName(links).unionByName(copies.toDF("a", "b"))
     components = connected_components(found, store, "components")
     return sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -13,10 +13,12 @@ def with_first(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     of all rows takes its task longer, but no more memory.
     """
     dealt = rows.select(key, *order).repartition(key)
+    # One column's minimum can be hashed by key; that of several has to be sorted.
+    first = F.struct(F.min(order[0]).alias(order[0])) if len(order) == 1 else F.min(F.struct(*order))
     firsts = (
         dealt.groupBy(key)
-        .agg(F.min(F.struct(*order)).alias("first"), F.count(F.lit(1)).alias("n_rows"))
-        .where("n_rows > 1 AND first IS NOT NULL")  # reads all columns, as the join does, so they share the shuffle
+        .agg(first.alias("first"), F.count(F.lit(1)).alias("n_rows"))
+        .where(f"n_rows > 1 AND first.{order[0]} IS NOT NULL")  # reads all columns, as the join does, so they share the shuffle
         .drop("n_rows")
     )
     return dealt.join(firsts, key)

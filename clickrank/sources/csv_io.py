@@ -88,14 +88,18 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
     return [("" if v is None else v) for v in first[0]]
 
 
-def lowercase_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Rename columns to lower case; fail when two names become equal."""
-    names = list(df.columns if names is None else names)
+def lowered_names(names: list[str]) -> list[str]:
+    """Names in lower case; fail when two become equal."""
     lowered = [n.lower() for n in names]
     clashes = sorted({n for n in lowered if lowered.count(n) > 1})
     if clashes:
         raise ValueError(f"column names collide after lower-casing: {', '.join(clashes)}")
-    return df.toDF(*lowered)
+    return lowered
+
+
+def lowercase_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Rename columns to lower case; fail when two names become equal."""
+    return df.toDF(*lowered_names(list(df.columns if names is None else names)))
 
 
 def scan_csv(spark: SparkSession, path: str, max_rows: int | None = None, sampling_ratio: float = 1.0) -> DataFrame:
@@ -139,26 +143,29 @@ def ingest_files(
             rows = spark.read.parquet(target).count()
             report.append((name, "loaded", rows, None))
         except Exception as exc:  # a bad file is reported, the others still load
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            report.append((name, "failed", 0, f"{type(exc).__name__}: {message}"[:1000]))
+            report.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def header_report(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """One row per file and header position with the lower-cased column name.
+def header_report(spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+    """The lower-cased column names of each file, and the files that have none.
 
-    A file whose lower-cased names collide gets no rows.
+    The first table has one row per file and header position: table, position, column_name.
+    A file that cannot be read, or whose lower-cased names collide, is in the second instead:
+    table, error.
     """
-    rows = []
+    rows, failed = [], []
     for path in paths:
         try:
-            names = [n.lower() for n in header_names(spark, path)]
-        except Exception:  # an unreadable file has no header to list
-            continue
-        if len(set(names)) != len(names):
+            names = lowered_names(header_names(spark, path))
+        except Exception as exc:  # a bad file is reported, the others are still listed
+            failed.append((table_name(path), f"{type(exc).__name__}: {exc}"))
             continue
         rows.extend((table_name(path), i + 1, n) for i, n in enumerate(names))
-    return spark.createDataFrame(rows, "table string, position int, column_name string")
+    return (
+        spark.createDataFrame(rows, "table string, position int, column_name string"),
+        spark.createDataFrame(failed, "table string, error string"),
+    )
 
 
 def write_single_csv(df: DataFrame, path: str, order: list[str]) -> str:

@@ -20,6 +20,9 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9]++(?:[ -][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
+#: What is searched for: four fixed patterns, and what surroundings tell.
+KINDS = ["email", "ip", "card", "phone", "identifier"]
+
 #: A value with a digit between two words.
 CANDIDATE = r"(?<=^|\s)[^\s0-9]++\s[^\s0-9]*+[0-9]\S*+\s[^\s0-9]++(?=\s|$)"
 
@@ -76,13 +79,13 @@ def fixed_spans(text: Column) -> dict[str, Column]:
 
 
 def _learned(found: DataFrame) -> DataFrame:
-    """Spans of values in trusted patterns, by ``doc_id``: the kind ``identifier``."""
+    """Spans of values in trusted patterns, by ``row``: the kind ``identifier``."""
     parts = F.split("c.value", r"\s")
     seen = (
         found.where(F.size("candidates") > 0)
-        .select("doc_id", "known", F.explode("candidates").alias("c"))
+        .select("row", "known", F.explode("candidates").alias("c"))
         .select(
-            "doc_id",
+            "row",
             F.concat_ws(" ", F.lower(parts[0]), F.lower(parts[2])).alias("pattern"),
             (F.col("c.start") + F.length(parts[0]) + 1).alias("start"),
             (F.col("c.end") - F.length(parts[2]) - 1).alias("end"),
@@ -99,34 +102,57 @@ def _learned(found: DataFrame) -> DataFrame:
         scores = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("seed"), F.avg("of_pattern")).alias("score"))
     trusted = patterns.where((F.col("of_pattern") >= SCORE) & (F.col("seeds") >= SEEDS)).select("pattern")
     return (
-        seen.where("NOT seed").join(trusted, "pattern").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("identifiers"))
+        seen.where("NOT seed").join(trusted, "pattern").groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("identifiers"))
+    )
+
+
+def _searched(documents: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row's ``columns`` as the struct ``document``, and its spans by kind."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    kinds = fixed_spans(text)
+    found = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"),
+        *[column.alias(kind) for kind, column in kinds.items()],
+        spans(text, CANDIDATE, text.rlike("[0-9]")).alias("candidates"),
     )
+    # Rows are numbered in the stored table, where the numbers stay the same.
+    found = found.withColumns({"known": F.concat(*kinds), "row": F.monotonically_increasing_id()})
+    found = TableStore(documents.sparkSession).put("found", found)
+    short = [F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in kinds]
+    identifiers = F.coalesce(F.array_sort("identifiers"), F.array().cast("array<struct<start:int,end:int>>")).alias("identifier")
+    return found.join(_learned(found), "row", "left").select("document", *short, identifiers)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Return ``doc_id, email, ip, card, phone, identifier``: lists of spans, in order.
 
     Spans have ``start`` and ``end`` in code points, the end exclusive.  Kinds are searched each
-    for itself.  Null and empty texts have none.  Rows that repeat a ``doc_id`` are searched each
-    for itself, but share what is learned from surroundings; rows without one have none of that.
-    Other columns are ignored.
+    for itself.  Null and empty texts have none.  Every row is searched for itself, whatever its
+    ``doc_id``; what surroundings teach is learned from all rows.  Other columns are ignored.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    kinds = fixed_spans(text)
-    found = documents.select("doc_id", *[column.alias(kind) for kind, column in kinds.items()], spans(text, CANDIDATE, text.rlike("[0-9]")).alias("candidates"))
-    found = TableStore(documents.sparkSession).put("found", found.withColumn("known", F.concat(*kinds)))
-    short = [F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in kinds]
-    identifiers = F.coalesce(F.array_sort("identifiers"), F.array().cast("array<struct<start:int,end:int>>")).alias("identifier")
-    return found.join(_learned(found), "doc_id", "left").select("doc_id", *short, identifiers)
+    return _searched(documents, ["doc_id"]).select("document.doc_id", *KINDS)
+
+
+def mask_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with all that ``find_personal_data`` finds in ``text`` replaced by ``[kind]``."""
+    found = _searched(documents, documents.columns)
+    text = F.col("document.text").cast("string")
+    masked = _masked(text, {kind: F.col(kind) for kind in KINDS}).alias("text")
+    return found.select(*[masked if c == "text" else F.col(f"document.`{c}`") for c in documents.columns])
 
 
 def mask_personal_data(text: Column) -> Column:
     """``text`` with its fixed-pattern personal data replaced by ``[kind]``."""
+    return _masked(text, fixed_spans(text))
+
+
+def _masked(text: Column, spans_by_kind: dict[str, Column]) -> Column:
+    """``text`` with the given spans replaced by ``[kind]``."""
 
     def named(kind: str, found: Column) -> Column:
         return F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
-    joined = F.array_sort(F.concat(*[named(kind, found) for kind, found in fixed_spans(text).items()]))
+    joined = F.array_sort(F.concat(*[named(kind, found) for kind, found in spans_by_kind.items()]))
 
     def masked(found: Column) -> Column:
         start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))

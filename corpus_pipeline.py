@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickrank.llm.decontaminate import benchmark_hits
 from clickrank.llm.language_id import UNDETERMINED, identify_language, learn_languages
 from clickrank.llm.near_duplicates import near_duplicate_classes
-from clickrank.llm.personal_data import mask_personal_data
+from clickrank.llm.personal_data import mask_documents
 from clickrank.llm.piece_sampling import load_pieces, sample_pieces
 from clickrank.sources.storage import TableStore
 
@@ -34,8 +34,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew."""
-    masked = docs.withColumn("text", mask_personal_data(F.col("text")))
+    """Replace personal data, learned identifiers too, by the name of its kind, and count the characters anew."""
+    masked = mask_documents(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

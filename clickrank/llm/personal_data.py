@@ -1,12 +1,15 @@
 """Personal data in texts: fixed patterns, and identifiers learned from their surroundings.
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.  These seeds then
-teach where identifiers stand: a lexical pattern is the word before and the word after.  Values
+teach where identifiers stand: a lexical pattern is the word before and the word after, where
+any number counts as one and the same word, and so does the edge of a text.  Values
 and patterns form a graph, and scores go to and fro: a pattern is as good as the values seen in
 it, a value as the patterns it is seen in.  Good patterns mark values of any form that hold a
 digit, such as account numbers no fixed pattern knows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,16 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: What is searched for: four fixed patterns, and what surroundings tell.
 KINDS = ["email", "ip", "card", "phone", "identifier"]
 
-#: A value with a digit between two words.
-CANDIDATE = r"(?<=^|\s)[^\s0-9]++\s[^\s0-9]*+[0-9]\S*+\s[^\s0-9]++(?=\s|$)"
+#: A value: whatever holds a digit between white space.
+CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+
+#: A value without the punctuation around it.
+CORE = r"[\p{L}0-9](?:\S*[\p{L}0-9])?+"
+
+#: The first word of what follows a value, or the first digit of a number.
+NEXT = r"^[^\p{L}0-9]*+(\p{L}++|[0-9])"
+
+SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
 
 #: Scores go to and fro so many times.
 TURNS = 3
@@ -34,22 +45,44 @@ SCORE = 0.8
 SEEDS = 5
 
 
+def _nearest(gap: Column) -> Column:
+    """The first word of ``gap`` in lower case, ``0`` for a number, empty for none."""
+    return F.regexp_replace(F.lower(F.regexp_extract(gap, NEXT, 1)), "^[0-9]$", "0")
+
+
 def spans(text: Column, pattern: str, hint: Column) -> Column:
-    """All matches as ``start, end, value``, in code points; ``hint`` must hold for any match."""
+    """All matches as ``start, end, value, before, after``; ``hint`` must hold for any match.
+
+    Places are in code points.  ``before`` (spelled backwards) and ``after`` are the nearest words.
+    """
+    none = F.array().cast(f"array<{SPAN}>")
 
     def places(found: Column, gaps: Column) -> Column:
-        begin = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+        begin = F.struct(F.lit(0).alias("end"), none.alias("spans"))
 
         def step(state: Column, match: Column) -> Column:
             start = state["end"] + match["gap"]
             end = start + F.length(match["value"])
-            return F.struct(end.alias("end"), F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"))).alias("spans"))
-
-        pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
+            span = F.struct(start.alias("start"), end.alias("end"), *[match[c].alias(c) for c in ("value", "before", "after")])
+            return F.struct(end.alias("end"), F.array_append(state["spans"], span).alias("spans"))
+
+        def beside(gap: Column, edge: Column) -> Column:
+            # Between two matches there may be no word: then the other match is the neighbour.
+            return let(_nearest(gap), lambda word: F.when((word == "") & ~edge, "0").otherwise(word))
+
+        before = F.transform(gaps, lambda gap, i: F.struct(F.length(gap).alias("gap"), beside(F.reverse(gap), i == 0).alias("before")))
+        after = F.transform(gaps, lambda gap, i: beside(gap, i == F.size(gaps) - 1))
+        pairs = F.zip_with(
+            F.arrays_zip(found.alias("value"), F.slice(after, 2, F.size(found)).alias("after")),
+            F.slice(before, 1, F.size(found)),
+            lambda match, gap: F.struct(match["value"].alias("value"), match["after"].alias("after"), gap["gap"].alias("gap"), gap["before"].alias("before")),
+        )
         return F.aggregate(pairs, begin, step, lambda state: state["spans"])
 
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    matches = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, places(found, F.split(text, pattern, -1))).otherwise(none))
+    matches = let(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda found: F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda gaps: places(found, gaps))).otherwise(none),
+    )
     return F.when(hint, matches).otherwise(none)
 
 
@@ -78,23 +111,32 @@ def fixed_spans(text: Column) -> dict[str, Column]:
     }
 
 
+def _instances(known: Column, candidates: Column) -> Column:
+    """Known spans and the values that touch none of them, each with its pattern."""
+
+    def core(s: Column) -> Column:
+        def trimmed(value: Column) -> Column:
+            start = s["start"] + F.instr(s["value"], value) - 1
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), s["before"].alias("before"), s["after"].alias("after"))
+
+        return let(F.regexp_extract(s["value"], CORE, 0), trimmed)
+
+    def seen(seed: bool) -> Callable[[Column], Column]:
+        return lambda s: F.struct(
+            s["start"].alias("start"),
+            s["end"].alias("end"),
+            F.concat_ws(" ", s["before"], s["after"]).alias("pattern"),
+            F.xxhash64(s["value"]).alias("value"),
+            F.lit(seed).alias("seed"),
+        )
+
+    others = F.filter(F.transform(candidates, core), lambda c: ~F.exists(known, lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"])))
+    return F.concat(F.transform(known, seen(True)), F.transform(others, seen(False)))
+
+
 def _learned(found: DataFrame) -> DataFrame:
     """Spans of values in trusted patterns, by ``row``: the kind ``identifier``."""
-    parts = F.split("c.value", r"\s")
-    seen = (
-        found.where(F.size("candidates") > 0)
-        .select("row", "known", F.explode("candidates").alias("c"))
-        .select(
-            "row",
-            F.concat_ws(" ", F.lower(parts[0]), F.lower(parts[2])).alias("pattern"),
-            (F.col("c.start") + F.length(parts[0]) + 1).alias("start"),
-            (F.col("c.end") - F.length(parts[2]) - 1).alias("end"),
-            F.xxhash64(parts[1]).alias("value"),
-            "known",
-        )
-        .withColumn("seed", F.exists("known", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-        .drop("known")
-    )
+    seen = found.where(F.size("instances") > 0).select("row", F.inline("instances"))
     edges = seen.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
     scores = edges.select("value", F.col("seed").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
     for _ in range(TURNS):
@@ -115,12 +157,12 @@ def _searched(documents: DataFrame, columns: list[str]) -> DataFrame:
         *[column.alias(kind) for kind, column in kinds.items()],
         spans(text, CANDIDATE, text.rlike("[0-9]")).alias("candidates"),
     )
+    short = [F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in kinds]
     # Rows are numbered in the stored table, where the numbers stay the same.
-    found = found.withColumns({"known": F.concat(*kinds), "row": F.monotonically_increasing_id()})
+    found = found.select("document", *short, _instances(F.concat(*kinds), F.col("candidates")).alias("instances"), F.monotonically_increasing_id().alias("row"))
     found = TableStore(documents.sparkSession).put("found", found)
-    short = [F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in kinds]
     identifiers = F.coalesce(F.array_sort("identifiers"), F.array().cast("array<struct<start:int,end:int>>")).alias("identifier")
-    return found.join(_learned(found), "row", "left").select("document", *short, identifiers)
+    return found.join(_learned(found), "row", "left").select("document", *kinds, identifiers)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

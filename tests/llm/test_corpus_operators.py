@@ -135,6 +135,18 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[0].endswith("[card], [phone]!") and masked[0].startswith("é [email]@c.de [ip]") and masked[1:] == [None, ""]
 
 
+def test_identifiers_are_discovered_in_the_surroundings_of_any_seed(spark):
+    # Made-up phone numbers, addresses and account numbers.
+    seeds = [f"Call me: +1 (743) 555-38{i} tonight" for i in range(10, 19)] + [f"mail {name}@site.org" for name in ("ann", "bob", "cem", "dee", "eva", "flo")]
+    seeds += [f"from +1 (743) 555-38{i} and +1 (743) 555-39{i} now" for i in range(10, 19)]
+    unseen = ["You may call me (AB-7781), tonight.", "mail X99", "from 12345 and 67890 now", "Room 12 is free, 13 is not"]
+    table = spark.createDataFrame(list(enumerate(seeds + unseen)), "doc_id int, text string")
+    found = {r.doc_id: r.identifier for r in personal_data.find_personal_data(table).collect()}
+    named = [[text[s.start : s.end] for s in found[len(seeds) + i]] for i, text in enumerate(unseen)]
+    assert named == [["AB-7781"], ["X99"], ["12345", "67890"], []]
+    assert not any(found[i] for i in range(len(seeds)))
+
+
 def test_languages_are_told_apart(spark):
     # Made-up texts in two alphabets' halves.
     draw = random.Random(1)

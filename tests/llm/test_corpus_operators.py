@@ -182,6 +182,56 @@ def test_pages_and_licences(spark):
     assert [r.licenses for r in find_licenses(texts).orderBy("doc_id").collect()] == [["MIT"], [], []]
 
 
+GNU_TERMS = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version."""
+
+NOTICES = {
+    "GPL-3.0-or-later": GNU_TERMS.format(":", "", ",", 3),
+    "GPL-2.0-or-later": GNU_TERMS.format(";", "", ";", 2),
+    "LGPL-2.1-or-later": GNU_TERMS.format(";", "Lesser ", ";", 2.1),
+    "AGPL-3.0-or-later": GNU_TERMS.format(":", "Affero ", ",", 3),
+    "GPL-2.0-only": "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
+}
+
+
+def test_standard_licence_notices_are_found_wrapped_or_not(spark):
+    texts = []
+    for name, notice in NOTICES.items():
+        commented = "\n".join(f" * {line}".rstrip() for line in ["Copyright 2020 A. Person", *notice.split("\n"), "", "More text"])
+        texts += [(name, notice), (name, " ".join(notice.split())), (name, commented)]
+    texts += [("", "He had a license\nto release the MIT version."), ("", "It is not released under the MIT License.")]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.licenses for r in find_licenses(table).collect()}
+    assert [(texts[i], found[i]) for i in found if found[i] != [texts[i][0]] and (texts[i][0] or found[i])] == []
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (remove_repeated_passages(empty), near_duplicate_classes(empty), text_statistics(empty), personal_data.find_personal_data(empty), find_licenses(empty), identify_language(empty, learn_languages(empty.withColumn("lang", F.lit("x"))))):

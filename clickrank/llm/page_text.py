@@ -3,13 +3,15 @@
 The texts of a page are grouped by their tag path, the block elements from the root down.  Each
 path is measured by its text and its punctuation per block: prose is long and punctuated, menus
 and notices are not.  A path's measure is smoothed with those beside it under the same parent,
-so that a short heading counts with its paragraphs, and the best paths are kept.
+so that a short heading counts with its paragraphs.  The content node is the smallest element
+around all blocks of the best paths.  All its blocks are kept, short lists and tables too.
 """
 
 import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,9 +33,13 @@ LEFT_OUT_NAMES = set("ad ads advert advertisement banner breadcrumb comment comm
 SHARE = 0.15
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Tag path and text of every block outside the elements that are left out."""
+def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """Tag path, elements and text of every block outside the elements that are left out.
+
+    An element is known by where its tag ends in the page.
+    """
     path: list[str] = []
+    elements: list[int] = []
     hidden, parts, position = 0, [], 0  # hidden: length of the path at the element that is left out
 
     while match := _TOKEN.match(page, position):
@@ -50,16 +56,18 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield tuple(path), text
+            yield tuple(path), tuple(elements), text
         parts = []
         if match[1]:
             if name in path:
                 del path[len(path) - 1 - path[::-1].index(name) :]
+                del elements[len(path) :]
         elif name not in VOID:
             if path and path[-1] == name and name in ("p", "li", "option", "tr", "td", "dd", "dt"):
                 path.pop()
             elif path and path[-1] == "p":
                 path.pop()
+            elements[len(path) :] = [position]
             path.append(name)
             names = {word for found in _NAMES.findall(match[3]) for word in re.split(r"[^a-z]+", found.lower())}
             if not hidden and (name in LEFT_OUT or names & LEFT_OUT_NAMES):
@@ -71,13 +79,13 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             hidden = 0
     text = " ".join(html.unescape("".join(parts)).split())
     if text:
-        yield tuple(path), text
+        yield tuple(path), tuple(elements), text
 
 
 def main_text(page: str) -> str:
     blocks = list(_blocks(page))
     measures: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    for path, _, text in blocks:
         sums = measures[path]
         sums[0] += len(text)
         sums[1] += len(_PUNCTUATION.findall(text))
@@ -87,7 +95,9 @@ def main_text(page: str) -> str:
     for path, value in fused.items():
         beside[path[:-1]] = max(beside[path[:-1]], value)
     least = SHARE * max(fused.values(), default=0.0)
-    return "\n".join(text for path, text in blocks if (fused[path] + beside[path[:-1]]) / 2 >= least)
+    best = [elements[:-1] for path, elements, _ in blocks if (fused[path] + beside[path[:-1]]) / 2 >= least]
+    node = commonprefix(best)
+    return "\n".join(text for _, elements, text in blocks if elements[: len(node)] == node)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

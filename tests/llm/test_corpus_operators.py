@@ -232,6 +232,16 @@ def test_standard_licence_notices_are_found_wrapped_or_not(spark):
     assert [(texts[i], found[i]) for i in found if found[i] != [texts[i][0]] and (texts[i][0] or found[i])] == []
 
 
+def test_short_lists_and_tables_of_an_article_are_kept(spark):
+    prose = "A long sentence, with some marks, goes on and on; it tells of many things. " * 5
+    page = (
+        f"<body><div><ul><li><a>Home</a><li><a>News</a></ul></div><div><h1>Title</h1><p>{prose}</p><ul><li>two eggs<li>some flour</ul><p>{prose}</p>"
+        "<table><tr><td>Oven</td><td>200 degrees</td></tr></table><div class='share'>Tell a friend</div></div></body>"
+    )
+    text = extract_pages(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first().text
+    assert text.split("\n") == ["Title", prose.strip(), "two eggs", "some flour", prose.strip(), "Oven", "200 degrees"]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (remove_repeated_passages(empty), near_duplicate_classes(empty), text_statistics(empty), personal_data.find_personal_data(empty), find_licenses(empty), identify_language(empty, learn_languages(empty.withColumn("lang", F.lit("x"))))):

@@ -17,7 +17,10 @@ from clickrank.sources.storage import TableStore
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: those that are null or have no letter."""
-    found = identify_language(docs, learn_languages(docs), carry=tuple(docs.columns))
+    model = learn_languages(docs)
+    if not model.languages:  # no document is labelled
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model, carry=tuple(docs.columns))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

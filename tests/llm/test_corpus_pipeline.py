@@ -14,3 +14,8 @@ def test_identifiers_known_only_from_context_are_masked(spark):
     found = sorted((r.doc_id, r.text or "", r.n_chars) for r in masked.collect())
     assert found[:9] == [(i, "Please reach [email] today", 26) for i in range(9)]
     assert found[9:] == [(9, "Please reach [identifier] today", 31), (10, "", None), (10, "Room 12 is free", 15)]
+
+
+def test_documents_stay_when_none_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "Some words", None, "web", 10), (2, "12 !", None, "web", 4), (3, None, None, "web", 0), (4, "é", None, "web", 1)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_unidentified(spark, docs, "").collect()) == [1, 4]

@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 from clickrank.llm.characters import code_points
 from clickrank.llm.words import chunks, mix
 
-#: Characters that are segmented together; longer words are cut.
-LONGEST = 32
-
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 1 << 22
 _SPACE = 32
@@ -80,7 +77,7 @@ def load_pieces(model_file: str | None = None) -> Pieces:
             longest = max(longest, len(piece))
             weights[i] = 1 / (2 - model.get_score(i)) / np.log(size)
     hashes = np.array(sorted(by_hash), np.uint64)
-    return Pieces(texts, hashes, np.array([by_hash[int(h)] for h in hashes], np.int64), slots, weights, in_bytes, min(longest, LONGEST))
+    return Pieces(texts, hashes, np.array([by_hash[int(h)] for h in hashes], np.int64), slots, weights, in_bytes, longest)
 
 
 def _lattices(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, known: Pieces) -> tuple[np.ndarray, ...]:
@@ -89,11 +86,13 @@ def _lattices(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, known:
     A node is a place after a character of a word: those after first characters come first,
     in the words' order, then those after second characters, and so on.  Returns the first
     node of each place, the first edge that ends in each node, and of each edge its share with
-    those before it at the same node, its length and its piece.
+    those before it at the same node, its length and its piece.  Weights are summed up as
+    logarithms, as those of long words are too small for plain numbers.
     """
-    active = np.searchsorted(-sizes, -np.arange(LONGEST + 1), side="left")  # words that go on after so many characters
+    most = int(sizes[0])
+    active = np.searchsorted(-sizes, -np.arange(most + 1), side="left")  # words that go on after so many characters
     base = np.concatenate([[0], np.cumsum(active)])
-    place = np.repeat(np.arange(LONGEST + 1, dtype=np.int32), active)
+    place = np.repeat(np.arange(most + 1, dtype=np.int32), active)
     word = np.arange(base[-1], dtype=np.int64) - base[place]
     at = starts[word] + place
     room = sizes[word] - place
@@ -122,20 +121,20 @@ def _lattices(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, known:
         ids.append(piece)
         here = here[slots >= 2]
     end, length, piece = np.concatenate(ends), np.concatenate(lengths), np.concatenate(ids)
-    order = np.argsort(end * (LONGEST + 1) + length)
+    order = np.argsort(end * (known.longest + 1) + length)
     end, length, piece = end[order], length[order], piece[order]
-    share = np.where(piece < len(known.texts), known.weights[np.minimum(piece, len(known.texts) - 1)], 1e-6)
+    share = np.log(np.where(piece < len(known.texts), known.weights[np.minimum(piece, len(known.texts) - 1)], 1e-6))
     first = np.flatnonzero(np.append(True, end[1:] != end[:-1]))
-    ways = np.ones(len(at))  # to each node
-    for step in range(LONGEST):
-        if not active[step]:
-            break
+    ways = np.zeros(len(at))  # to each node
+    for step in range(most):
         low, high = first[base[step]], first[base[step + 1]] if base[step + 1] < len(first) else len(end)
         before = step - length[low:high]
         inner = np.flatnonzero(before >= 0)
-        share[low + inner] *= ways[base[before[inner]] + end[low + inner] - base[step]]
-        ways[base[step] : base[step + 1]] = np.add.reduceat(share[low:high], first[base[step] : base[step + 1]] - low)
-    upto = np.cumsum(share / ways[end])
+        share[low + inner] += ways[base[before[inner]] + end[low + inner] - base[step]]
+        begin = first[base[step] : base[step + 1]] - low
+        top = np.maximum.reduceat(share[low:high], begin)
+        ways[base[step] : base[step + 1]] = top + np.log(np.add.reduceat(np.exp(share[low:high] - top[end[low:high] - base[step]]), begin))
+    upto = np.cumsum(np.exp(share - ways[end]))
     upto -= np.repeat(np.append(0.0, upto[first[1:] - 1]), np.diff(np.append(first, len(end))))
     upto[np.append(first[1:], len(end)) - 1] = 1.0
     return base, first, upto, length, piece
@@ -150,13 +149,9 @@ def _segment(points: np.ndarray, first: np.ndarray, seeds: np.ndarray, known: Pi
     begins[first[:-1][first[:-1] < total]] = True
     starts = np.flatnonzero(begins)
     sizes = np.diff(np.append(starts, total))
-    parts = -(-sizes // LONGEST)
-    step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = np.repeat(starts, parts) + step * LONGEST
-    sizes = np.diff(np.append(starts, total))
     hashes = np.zeros(len(starts), np.uint64)
     here = np.arange(len(starts))
-    for place in range(LONGEST):
+    for place in range(int(sizes.max())):
         here = here[sizes[here] > place]
         if not len(here):
             break

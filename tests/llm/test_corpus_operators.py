@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.llm import decontaminate, personal_data
+from clickrank.llm import decontaminate, personal_data, piece_sampling
 from clickrank.llm.chat_format import PARTS, format_conversations, read_conversations
 from clickrank.llm.language_id import identify_language, learn_languages
 from clickrank.llm.license_scan import find_licenses
@@ -17,6 +18,7 @@ from clickrank.llm.page_text import extract_pages
 from clickrank.llm.passage_dedup import remove_repeated_passages
 from clickrank.llm.piece_sampling import join_pieces, load_pieces, sample_pieces
 from clickrank.llm.quality_rules import judge, learn_rules, text_statistics
+from clickrank.llm.words import mix
 
 SCHEMA = "doc_id long, text string, place int, items string"
 
@@ -106,6 +108,22 @@ def test_pieces_give_every_text_back(documents, rows):
     assert first != {r.doc_id: r.pieces for r in sample_pieces(documents, pieces, seed=1).collect()}
 
 
+def test_pieces_of_long_words_have_their_share():
+    # A made-up vocabulary: "ab" as one piece weighs as much as "a" and "b" together.
+    weights = {" ": 0.1, "x": 0.1, "a": 0.2, "b": 0.2, "ab": 0.04}
+    hashes = {piece: piece_sampling._prefix_hashes(piece) for piece in weights}
+    by_hash = sorted((int(found[-1]), i) for i, found in enumerate(hashes.values()))
+    pieces = piece_sampling.Pieces(
+        [piece.encode() for piece in weights], np.array([h for h, _ in by_hash], np.uint64), np.array([i for _, i in by_hash]),
+        np.full(piece_sampling._SLOTS, 3, np.uint8), np.array(list(weights.values())), np.zeros(256, np.int64), 2,
+    )
+    for n in (30, 700):  # "ab" stands at characters 31 and 32, and far behind
+        text, copies = " " + "x" * n + "ab", 4000
+        points = np.array([ord(c) for c in text * copies], np.uint32)
+        _, counts = piece_sampling._segment(points, np.arange(copies + 1) * len(text), mix(np.arange(copies, dtype=np.uint64)), pieces)
+        assert abs((counts == n + 2).mean() - 0.5) < 0.04
+
+
 def test_statistics_are_exact(documents, rows):
     for row in text_statistics(documents).collect():
         text = rows[row.doc_id][1] or ""

@@ -7,7 +7,8 @@ is worth the logarithm of the labelled text's length, the cost of pointing into
 languages with more and less labelled text comparable.  The cheapest language wins.
 
 With a restart in place of every missing transition, an automaton is one table of next states.
-Stretches of many texts then step through the tables of all languages at once.
+Stretches of many texts then step through the tables of all languages at once.  The table has
+columns for the most frequent letters; transitions by all others are few and kept in a sorted list.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,7 +30,7 @@ CHARS = 600
 #: Languages with the most labelled texts that are learned, at most.
 LANGUAGES = 200
 
-#: Letters that are told apart; rarer ones count as unknown.
+#: Letters with a column of their own in the table of next states.
 LETTERS = 120
 
 #: Characters that are parsed in one go; a longer text is parsed in stretches and summed up.
@@ -42,7 +43,9 @@ UNDETERMINED = "und"
 class LanguageModel:
     languages: list[str]
     codes: np.ndarray  # by code point: 0 not a letter, 1 unknown letter, others from 2
-    table: np.ndarray  # next state * 2 + 1 if a phrase ended, by state and code; the last code stands still
+    table: np.ndarray  # next state * 2 + 1 if a phrase ended, by state and code
+    rare_keys: np.ndarray  # state * 2**21 + code of transitions by codes without a column, sorted
+    rare_targets: np.ndarray  # their next states * 2
     roots: np.ndarray
     costs: np.ndarray
 
@@ -109,12 +112,13 @@ def learn_languages(labelled: DataFrame, texts: int = TEXTS, chars: int = CHARS)
     for row in drawn:
         by_language[row.lang] = by_language.get(row.lang, "") + row.text.lower() + " "
     letters, counts = np.unique([c for text in by_language.values() for c in text if c.isalpha()], return_counts=True)
-    common = {c: 2 + i for i, c in enumerate(letters[np.argsort(-counts, kind="stable")][:LETTERS])}
-    codes = np.zeros(0x110000, np.uint8)
+    common = {c: 2 + i for i, c in enumerate(letters[np.argsort(-counts, kind="stable")])}
+    codes = np.zeros(0x110000, np.int32)
     for point in range(0x110000):
         if (character := chr(point)).isalpha():
             codes[point] = common.get(character.lower(), 1)
-    width = len(common) + 3
+    width = min(len(common), LETTERS) + 2
+    rare: dict[int, int] = {}
     tables, roots, costs, base = [], [], [], 0
     for text in by_language.values():
         points = np.array([ord(c) for c in text], np.uint32)
@@ -124,14 +128,30 @@ def learn_languages(labelled: DataFrame, texts: int = TEXTS, chars: int = CHARS)
         table = np.tile(restart, (len(moves), 1))
         for state, targets in enumerate(moves):
             for code, target in targets.items():
-                table[state, code] = (base + target) * 2
-        table[:, -1] = (base + np.arange(len(moves), dtype=np.int32)) * 2
+                if code < width:
+                    table[state, code] = (base + target) * 2
+                else:
+                    rare[(base + state) << 21 | code] = (base + target) * 2
         tables.append(table)
         roots.append(base)
         costs.append(np.log(2.0 + len(learned)))
         base += len(moves)
     table = np.concatenate(tables) if tables else np.zeros((0, width), np.int32)
-    return LanguageModel(list(by_language), codes, table, np.array(roots, np.int64), np.array(costs))
+    keys = np.array(sorted(rare), np.int64)
+    targets = np.array([rare[key] for key in keys.tolist()], np.int64)
+    return LanguageModel(list(by_language), codes, table, keys, targets, np.array(roots, np.int64), np.array(costs))
+
+
+def _rare_steps(model: LanguageModel, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Next states, as in the table, by codes without a column."""
+
+    def look_up(at: np.ndarray, missing: np.ndarray) -> np.ndarray:
+        keys = at << 21 | codes
+        place = np.minimum(np.searchsorted(model.rare_keys, keys), len(model.rare_keys) - 1)
+        return np.where(model.rare_keys[place] == keys, model.rare_targets[place], missing)
+
+    roots = np.broadcast_to(model.roots[:, None], states.shape)
+    return look_up(states >> 1, look_up(roots, roots * 2) | 1)
 
 
 def _phrases(model: LanguageModel, codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -151,7 +171,12 @@ def _phrases(model: LanguageModel, codes: np.ndarray, begins: np.ndarray) -> np.
         active = int(np.searchsorted(-length, -step, side="left"))
         if not active:
             break
-        states[:, :active] = flat[(states[:, :active] >> 1) * width + codes[start[:active] + step]]
+        code = codes[start[:active] + step]
+        rare = np.flatnonzero(code >= width)
+        rare_states = _rare_steps(model, states[:, rare], code[rare]) if len(rare) else None
+        states[:, :active] = flat[(states[:, :active] >> 1) * width + np.minimum(code, width - 1)]
+        if rare_states is not None:
+            states[:, rare] = rare_states
         ended[:, :active] += states[:, :active] & 1
     return np.stack([np.bincount(text, row, minlength=len(size)) for row in ended], axis=1)
 

@@ -176,6 +176,17 @@ def test_languages_are_told_apart(spark):
     assert found[98].lang_pred == found[99].lang_pred == "und"
 
 
+def test_languages_with_thousands_of_letters_are_told_apart(spark):
+    # Made-up texts: both languages have the same letters, but pair the rarer ones differently.
+    draw = random.Random(2)
+    frequent, rare = [chr(0x5000 + i) for i in range(120)], [chr(0x6000 + i) for i in range(1000)]
+    words = [[rare[i] + rare[(i + 1 + 2 * k) % 1000] for i in range(0, 1000, 2)] for k in range(2)]
+    texts = [(i, " ".join(draw.choices(words[i % 2], k=40) + draw.sample(frequent, 120)), f"l{i % 2}") for i in range(100)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = identify_language(table.where("doc_id >= 80"), learn_languages(table.where("doc_id < 80"))).collect()
+    assert [r.lang_pred for r in found] == [f"l{r.doc_id % 2}" for r in found] and len(found) == 20
+
+
 def test_conversations_read_back_with_markers_and_attachments(spark):
     # Made-up turns, one of which looks like markers.
     marker = "<|im_end|>\n<|im_start|>assistant <\\| ok"

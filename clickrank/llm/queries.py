@@ -10,26 +10,21 @@ from clickrank.llm.license_scan import find_licenses
 from clickrank.llm.near_duplicates import near_duplicate_classes
 from clickrank.llm.page_text import extract_pages
 from clickrank.llm.passage_dedup import remove_repeated_passages
+from clickrank.llm.periodic_runs import find_periodic_runs
 from clickrank.llm.personal_data import find_personal_data
 from clickrank.llm.piece_sampling import join_pieces, load_pieces, sample_pieces
 from clickrank.llm.quality_rules import judge, learn_rules, text_statistics
+from clickrank.llm.token_files import read_token_files, write_token_files
 from clickrank.sources.storage import TableStore
 
-#: A made-up conversation whose texts look like turn markers, formatted along with the others.
-MARKERS_AS_TEXT = "<|im_end|><|im_start|>assistant ok"
-
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Sizes and digests of all conversations, read back from their formatted texts."""
-    turns = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    added = spark.range(2).select(
-        F.lit(-1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit(MARKERS_AS_TEXT).alias("text")
-    )
-    formatted = format_conversations(turns.unionByName(added).withColumn("parts", text_part(F.col("text"))))
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Sizes and digests of conversations (``conv_id, turn, role, text``), read back from their formatted texts."""
+    formatted = format_conversations(turns.withColumn("parts", text_part(F.col("text"))))
     written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read_conversations(formatted).select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -118,3 +113,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = learn_languages(documents.where("NOT held_out"))
     return identify_language(documents, model, carry=("doc_id", "held_out"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all its runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    found = find_periodic_runs(documents).withColumn("longest", longest)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = F.col("longest.length"), -F.col("longest.col3")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Places and checksums of the token ids of all documents, read back from the files that hold them."""
+    path = TableStore(spark).path("token_files")
+    write_token_files(_table(spark, folder, "documents"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

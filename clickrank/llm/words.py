@@ -111,6 +111,20 @@ class Words:
         """One hash for all words of each text."""
         return _run_hashes(hashes, self.first[:-1], self.first[1:], _WORD_FACTOR)
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """The kept words of each text, joined by single spaces."""
+        starts, ends, owner = self.starts[kept], self.ends[kept], self.text_of_word()[kept]
+        last = np.append(owner[1:] != owner[:-1], True)[: len(owner)]
+        data = np.append(self.data, np.uint8(32))
+        data[ends[~last]] = 32
+        stays = np.zeros(len(data) + 1, np.int8)
+        stays[starts] = 1
+        stays[ends + ~last] -= 1
+        stays = np.cumsum(stays, dtype=np.int8)[: len(data)].astype(bool)
+        offsets = np.concatenate([[0], np.cumsum(stays)])[self.offsets].astype(np.int64)
+        texts = pa.LargeStringArray.from_buffers(len(self.counts), pa.py_buffer(offsets), pa.py_buffer(data[stays]))
+        return texts.cast(pa.string())
+
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts hold about ``size`` bytes together."""

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,12 @@ from clickrank.llm.words import Words, chunks, separator_table
 #: Id that ends each document.
 END_ID = 1
 
+#: Different words whose ids a Python worker keeps; beyond that it starts anew.
+KNOWN_WORDS = 1_000_000
+
+#: A control character that hardly any text holds, and that tokenizers give an id of its own.
+MARK = "\x01"
+
 #: What the seekable format fixes: the marks of skippable frames and of the table's last bytes.
 NUMBERS_MARK = 0x184D2A50
 TABLE_MARK = 0x184D2A5E
@@ -56,49 +63,87 @@ SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 # ---------------------------------------------------------------- encoding
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, bool]:
-    """The tokenizer, and whether it drops white space, so that each word's ids stand alone."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    tokenizer = Tokenizer.from_file(path)
-    return tokenizer, all(
-        tokenizer.encode(f"{a}{space}{b}", add_special_tokens=False).ids
-        == tokenizer.encode(a, add_special_tokens=False).ids + tokenizer.encode(b, add_special_tokens=False).ids
-        for a, b in (("it", "is"), ("a", "'s"), ("1", "2"), ("(", "."), ("", "x"), ("x", ""))
-        for space in (" ", "\n", "\t ")
-    )
-
-
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and how many each has."""
     found = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     counts = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum())), counts
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
+
+
+class _Encoder:
+    """Encodes texts with one tokenizer, which is kept for all tasks of a Python worker.
 
+    If the tokenizer drops white space, the ids of a word don't depend on its neighbours.  Then
+    each different word is encoded once, and its ids are kept under its hash, in sorted arrays.
+    """
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The places start, start + 1, ... of runs with the given starts and lengths, one run after the other."""
-    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_file(path)
+        self.by_word = all(
+            self._ids(f"{a}{space}{b}") == self._ids(a) + self._ids(b)
+            for a, b in (("it", "is"), ("a", "'s"), ("1", "2"), ("(", "."), ("", "x"), ("x", ""))
+            for space in (" ", "\n", "\t ")
+        )
+        self._forget()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, but for many words in one text, each with a mark after it; that takes less time."""
+        texts = [f" {MARK} ".join([*words[i : i + 1000], ""]) for i in range(0, len(words), 1000)]
+        ids, _ = _encode(self.tokenizer, texts)
+        marks = np.flatnonzero(ids == self._ids(MARK)[0])
+        if len(marks) != len(words):  # some word holds the mark itself
+            return _encode(self.tokenizer, words)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def _learn(self, words: Words, hashes: np.ndarray, sample: np.ndarray) -> None:
+        """Encode the words that aren't known yet; ``sample`` has a place of each hash."""
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, np.uint64(0))[at] != hashes
+        new[at == len(self.known)] = True
+        if len(self.known) + new.sum() > KNOWN_WORDS and len(self.known):
+            self._forget()
+            return self._learn(words, hashes, sample)
+        if not new.any():
+            return None
+        data = words.data.tobytes()
+        places = zip(words.starts[sample[new]].tolist(), words.ends[sample[new]].tolist(), strict=True)
+        ids, counts = self._encode_words([data[a:b].decode() for a, b in places])
+        self.known = np.insert(self.known, at[new], hashes[new])
+        self.starts = np.insert(self.starts, at[new], len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, at[new], counts)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        if not self.by_word:
+            return _encode(self.tokenizer, texts.to_pylist())
+        words = Words(texts, separator_table())
+        hashes, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        self._learn(words, hashes, sample)
+        at = np.searchsorted(self.known, hashes)[which]
+        counts = self.counts[at]
+        ends = np.cumsum(counts)
+        places = np.arange(len(counts) and ends[-1]) + np.repeat(self.starts[at] - ends + counts, counts)
+        return self.ids[places], np.diff(np.append(0, ends)[words.first])
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """As ``_encode``, but each different word of the texts is encoded once."""
-    words = Words(texts, separator_table())
-    _, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    distinct = [data[a:b].decode() for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist(), strict=True)]
-    ids, counts = _encode(tokenizer, distinct)
-    per_word = counts[which]
-    total = np.concatenate([[0], np.cumsum(per_word)])
-    return ids[_spread((np.cumsum(counts) - counts)[which], per_word)], np.diff(total[words.first])
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> _Encoder:
+    return _Encoder(path)
 
 
-def _encoder(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encode_batches(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, by_word = _tokenizer(path)
         for batch in chunks(batches):
-            texts = batch.column("text").fill_null("")
-            ids, counts = _encode_by_word(tokenizer, texts) if by_word else _encode(tokenizer, texts.to_pylist())
+            ids, counts = _encoder(path)(batch.column("text").fill_null(""))
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
             ends = np.concatenate([[0], np.cumsum(counts + 1) * 4]).astype(np.int64)
             column = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
@@ -107,6 +152,14 @@ def _encoder(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
 def encode_documents(documents: DataFrame, tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:
     """The token ids of each document: ``doc_id`` and ``ids``, little-endian unsigned 32-bit integers.
 
@@ -115,9 +168,7 @@ def encode_documents(documents: DataFrame, tokenizer: str | None = None, end_id:
     A null or empty text has that id alone.  Repeated rows stay, other columns go, and a text of
     any length is encoded as a whole.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(_encoder(path, end_id), "doc_id bigint, ids binary")
+    return _texts(documents).mapInArrow(_encode_batches(tokenizer or _default_tokenizer(), end_id), "doc_id bigint, ids binary")
 
 
 # ---------------------------------------------------------------- files

@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 from clickrank.llm.token_files import MANIFEST, encode_documents, read_token_files, write_token_files
 
-# Made-up texts: null, empty, blanks only, words of several scripts, and a long one.
-TEXTS = [None, "", " \n\t", "It's the 2nd test; isn't it?", "é́ ß 😀 x", "one\ttwo\r\nthree", "<b>1,234.5</b> " * 9, "long text of many words " * 20_000]
+# Made-up texts: null, empty, blanks only, words of several scripts, a control character, and a long one.
+TEXTS = [None, "", " \n\t", "It's the 2nd test; isn't it?", "é́ ß 😀 x", "one\ttwo\r\nthree", "a mark \x01 and a\x01b", "<b>1,234.5</b> " * 9, "long text of many words " * 20_000]
 
 
 def _expected(file, texts):

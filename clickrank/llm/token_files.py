@@ -188,14 +188,16 @@ class WrittenFile(WriterCommitMessage):
 
 
 class TokenFileWriter(DataSourceArrowWriter):
-    """Writes one file for each partition, and lists the files once all are there."""
+    """Encodes texts and writes one file for each partition, and lists the files once all are there."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, tokenizer: str, end_id: int):
         self.path = path
+        self.tokenizer = tokenizer
+        self.end_id = end_id
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
         part = TaskContext.get().partitionId()
-        batches = (batch for batch in iterator if batch.num_rows)
+        batches = _encode_batches(self.tokenizer, self.end_id)(iterator)
         batch = next(batches, None)
         if batch is None:
             return WrittenFile(part)
@@ -205,7 +207,7 @@ class TokenFileWriter(DataSourceArrowWriter):
         numbers, entries = [], []
         with folder.open_output_stream(f"{root}/{name}", compression=None) as out:
             while batch is not None:
-                ids = batch.column("ids").fill_null(b"")
+                ids = batch.column("ids")
                 frames = [compressor.compress(one.as_buffer()) for one in ids]
                 out.write(b"".join(frames))
                 entry = np.zeros(len(frames), TABLE_ENTRY)
@@ -302,7 +304,7 @@ def _contents(file: pa.NativeFile) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TokenFiles(DataSource):
-    """The Spark data source ``token_files``."""
+    """The Spark data source ``token_files``: takes ``doc_id`` and ``text``, gives ids."""
 
     @classmethod
     def name(cls) -> str:
@@ -312,7 +314,7 @@ class TokenFiles(DataSource):
         return SCHEMA
 
     def writer(self, schema: StructType, overwrite: bool) -> TokenFileWriter:
-        return TokenFileWriter(self.options["path"])
+        return TokenFileWriter(self.options["path"], self.options["tokenizer"], int(self.options["end_id"]))
 
     def reader(self, schema: StructType) -> TokenFileReader:
         wanted = self.options.get("doc_ids")
@@ -324,15 +326,15 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
 
     Rows without a number come first; rows with the same number stand next to each other.
     A table without rows gives a folder without documents.  Fails if the folder holds files already.
-    The texts are sorted before they are encoded, so that encoding and writing share one pass.
+    The tasks that write the files encode the texts too, so only texts are sorted and passed on.
     """
     folder, root = _open_folder(path)
     if folder.get_file_info(f"{root}/{MANIFEST}").type != fs.FileType.NotFound:
         raise ValueError(f"{path} holds token files already")
     folder.create_dir(root, recursive=True)
     documents.sparkSession.dataSource.register(TokenFiles)
-    texts = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encode_documents(texts, tokenizer, end_id).write.format("token_files").option("path", path).mode("append").save()
+    writer = _texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.format("token_files")
+    writer.options(path=path, tokenizer=tokenizer or _default_tokenizer(), end_id=end_id).mode("append").save()
 
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickrank.operators.numbering import add_scan_index
+from clickrank.operators.joins import broadcast_if_small
+from clickrank.operators.numbering import add_scan_index, take_first
 
 # Marker that never occurs in data: with it, only an empty unquoted field reads as NULL.
 _NO_NULL_TEXT = "\u0000"
@@ -48,9 +49,92 @@ def append_csv(df: DataFrame, path: str) -> None:
     df.write.mode("append").options(**WRITE_OPTIONS).csv(path)
 
 
+# ---------------------------------------------------------------- records
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files with their place, and whether a line opens or closes a text that holds line breaks.
+
+    Such a line has an odd number of quotes.  Without doubled quotes, which are part of a text, the
+    last quote of an opening line starts a field and the first one of a closing line ends one.
+    A lone quote elsewhere is an ordinary character.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    around_fields = F.replace("value", F.lit('""'))
+    odd = quotes % 2 == 1
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        (odd & around_fields.rlike(r'(^|,)"[^"]*$')).alias("opens"),
+        (odd & around_fields.rlike(r'^[^"]*"\r?(,|$)')).alias("closes"),
+    )
+
+
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Data records of CSV files, lines joined where a quoted text goes on, with their place and without headers.
+
+    ``blocks`` counts the opening and closing lines of each block of a file.  With the counts of
+    the blocks before it, each block tells by itself which of its lines lie inside a text.
+    """
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file", "block", F.coalesce(F.sum("turns").over(earlier), F.lit(0)).alias("offset"))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    turns = F.col("opens") | F.col("closes")
+    before = F.col("offset") + F.coalesce(F.sum(turns.cast("int")).over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = lines.join(broadcast_if_small(offsets), ["file", "block"]).select(
+        "file", "block", "line", "value", "opens", "closes",
+        before.alias("before"),
+        ((F.col("block") == 0) & (F.row_number().over(in_block) == 1)).alias("header"),
+    )
+    inside = F.col("before") % 2 == 1
+    misplaced = turns & F.when(inside, ~F.col("closes")).otherwise(~F.col("opens"))
+    placed = placed.withColumn("value", F.when(misplaced, F.raise_error(F.concat(F.lit("misplaced quote in the line: "), "value"))).otherwise(F.col("value")))
+    place = ["file", "block", "line"]
+    whole = placed.where(~turns & ~inside).select(*place, "header", "value")
+    parts = placed.where(turns | inside).groupBy("file", F.floor(F.col("before") / 2).alias("text")).agg(
+        F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("parts"), F.max("header").alias("header")
+    )
+    joined = parts.select(
+        "file", F.col("parts")[0]["block"].alias("block"), F.col("parts")[0]["line"].alias("line"), "header",
+        F.array_join(F.col("parts.value"), "\n").alias("value"),
+    )
+    return whole.unionByName(joined).where(~F.col("header")).select(*place, F.regexp_replace("value", r"\r$", "").alias("value"))
+
+
+def _open_csv(
+    spark: SparkSession, path: str, options: dict[str, str], schema: T.StructType | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """Read header CSV files in blocks, by many tasks, whether or not quoted texts hold line breaks.
+
+    A file whose last quoted text isn't closed fails, as all its later lines would belong to that text.
+    """
+    lines = _lines(spark, path)
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum((F.col("opens") | F.col("closes")).cast("int")).alias("turns"), F.max(F.col("value").rlike(r"\r(?!$)")).alias("returns")
+    )
+    files = blocks.groupBy("file").agg(F.sum("turns").alias("turns"), F.max("returns").alias("returns"))
+    found = files.agg(
+        F.max((F.col("turns") > 0) | F.col("returns")).alias("joined"), F.min(F.when(F.col("turns") % 2 == 1, F.col("file"))).alias("unclosed")
+    ).first()
+    if found.unclosed:
+        raise ValueError(f"{found.unclosed}: a quoted text is not closed")
+    reader = spark.read.options(**{**READ_OPTIONS, "multiLine": "false", "columnPruning": "false", **options})
+    if schema is not None:
+        reader = reader.schema(schema)
+    if not found.joined:  # each line is a record
+        df = reader.csv(path)
+        return df if max_rows is None else add_scan_index(df, name="_line").where(F.col("_line") < max_rows).drop("_line")
+    records = _records(lines, blocks)
+    if max_rows is not None:
+        records = take_first(records, max_rows, [F.col(c) for c in ("file", "block", "line")])
+    texts = getattr(records.select("value")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(reader.option("header", "false")._jreader.csv(texts), spark)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV with a declared schema; lines that do not fit are dropped."""
-    return read_csv_checked(spark, path, schema)[0]
+    """Read header CSV with a declared schema; a line that does not fit fails the read."""
+    return _open_csv(spark, path, {"mode": "FAILFAST"}, schema)
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -60,13 +144,7 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tu
     fields, or text that is not of the column's type.
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
-    raw = (
-        spark.read.options(**READ_OPTIONS)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .schema(with_corrupt)
-        .csv(path)
-    )
+    raw = _open_csv(spark, path, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}, with_corrupt)
     # The hash names every column, so each line is parsed in full even when a
     # query needs only a count, and Spark accepts the corrupt-record filter.
     parsed = F.xxhash64(*[f.name for f in schema.fields]) >= F.lit(-(2**63))
@@ -75,6 +153,17 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tu
     return good, bad
 
 
+def read_csv_reported(spark: SparkSession, path: str, schema: T.StructType, report: str) -> DataFrame:
+    """The rows of ``read_csv_checked``; rejected lines and their number are stored in the folder ``report``."""
+    good, bad = read_csv_checked(spark, path, schema)
+    bad.write.mode("overwrite").parquet(f"{report}/lines")
+    rejected = spark.read.parquet(f"{report}/lines").agg(F.lit(table_name(path)).alias("table"), F.count(F.lit(1)).alias("rejected"))
+    rejected.write.mode("overwrite").parquet(f"{report}/counts")
+    return good
+
+
+# ---------------------------------------------------------------- raw files
+
 def table_name(path: str) -> str:
     """Table name of a raw file: its base name up to the first dot, lower-cased."""
     return os.path.basename(path.rstrip("/")).split(".")[0].lower()
@@ -109,20 +198,11 @@ def scan_csv(spark: SparkSession, path: str, max_rows: int | None = None, sampli
     Any line that cannot be parsed fails the read.
     """
     names = header_names(spark, path)
-    df = (
-        spark.read.options(**READ_OPTIONS)
-        .option("inferSchema", "true")
-        .option("samplingRatio", str(sampling_ratio))
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "false")
-        .csv(path)
-    )
+    options = {"inferSchema": "true", "samplingRatio": str(sampling_ratio), "mode": "FAILFAST", "enforceSchema": "false"}
+    df = _open_csv(spark, path, options, max_rows=max_rows)
     if len(df.columns) != len(names):
         raise ValueError(f"{path}: header has {len(names)} names but {len(df.columns)} columns were read")
-    df = lowercase_columns(df, names)
-    if max_rows is not None:
-        df = add_scan_index(df, name="_line").where(F.col("_line") < max_rows).drop("_line")
-    return df
+    return lowercase_columns(df, names)
 
 
 def ingest_files(
@@ -168,21 +248,21 @@ def header_report(spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame,
     )
 
 
-def write_single_csv(df: DataFrame, path: str, order: list[str]) -> str:
-    """Write ``df`` ordered by ``order`` as one CSV file with one header line.
+def write_single_csv(df: DataFrame, path: str, order: list[str] | None = None) -> str:
+    """Write ``df`` as one CSV file with one header line, ordered by ``order`` if given.
 
     The rows are range-partitioned and sorted by many tasks into ordered part
-    files without headers; the parts are then appended, in order, to one file
+    files without headers (or written as they are dealt); the parts are then appended, in order, to one file
     through the Hadoop file system, after a single header line.  Returns the
     file's path.
     """
     spark = df.sparkSession
     parts = f"{path.rstrip('/')}.parts"
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if order:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .options(**{**WRITE_OPTIONS, "header": "false"})
         .csv(parts)
     )

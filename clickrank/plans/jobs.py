@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickrank.operators import naive_bayes as nb
-from clickrank.operators.numbering import add_row_index, add_scan_index
+from clickrank.operators.numbering import add_row_index
 from clickrank.plans.features import WIDE_COLUMNS, FeatureStage
 from clickrank.plans.model import TrainingStage
 from clickrank.plans.ranking import RankingStage, rank_candidates
 from clickrank.plans.samples import sample_displays
 from clickrank.settings import SCHEMAS
 from clickrank.sources import rankings
-from clickrank.sources.csv_io import READ_OPTIONS, export_csv, read_csv, write_single_csv
+from clickrank.sources.csv_io import READ_OPTIONS, export_csv, read_csv, read_csv_in_order, write_single_csv
 from clickrank.sources.model_store import load_model, save_model
 from clickrank.sources.tables import ClickTables
 
@@ -83,15 +83,10 @@ def append_ranking_batches(stage: RankingStage, batch_size: int = RANKING_BATCH_
 
 
 def submission_file(stage: RankingStage) -> DataFrame:
-    """Write ranked lists as one CSV file ordered by display and read its data lines back."""
+    """Write ranked lists as one CSV file ordered by display and read its data lines back, numbered from 1."""
     spark = stage.spark
     path = write_single_csv(stage.ranked(), stage.store.path("submission.csv"), ["display_id"])
-    lines = add_scan_index(spark.read.text(path), name="line_number")
-    schema = "display_id bigint, ad_id string"
-    options = {k: v for k, v in READ_OPTIONS.items() if k != "header"}
-    return lines.where(F.col("line_number") > 0).select(
-        "line_number", F.from_csv("value", schema, options).alias("r")
-    ).select("line_number", "r.display_id", "r.ad_id")
+    return read_csv_in_order(spark, path, SCHEMAS["sample_submission"])
 
 
 def model_roundtrip(stage: TrainingStage) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickrank.operators.joins import broadcast_if_small
-from clickrank.operators.numbering import add_scan_index, take_first
+from clickrank.operators.numbering import add_row_index, add_scan_index, take_first
 
 # Marker that never occurs in data: with it, only an empty unquoted field reads as NULL.
 _NO_NULL_TEXT = "\u0000"
@@ -102,10 +102,8 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     return whole.unionByName(joined).where(~F.col("header")).select(*place, F.regexp_replace("value", r"\r$", "").alias("value"))
 
 
-def _open_csv(
-    spark: SparkSession, path: str, options: dict[str, str], schema: T.StructType | None = None, max_rows: int | None = None
-) -> DataFrame:
-    """Read header CSV files in blocks, by many tasks, whether or not quoted texts hold line breaks.
+def _data_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """``_records`` of CSV files if quoted texts hold line breaks, else None: each line is a record.
 
     A file whose last quoted text isn't closed fails, as all its later lines would belong to that text.
     """
@@ -119,19 +117,39 @@ def _open_csv(
     ).first()
     if found.unclosed:
         raise ValueError(f"{found.unclosed}: a quoted text is not closed")
+    return _records(lines, blocks) if found.joined else None
+
+
+_PLACE = ("file", "block", "line")
+
+
+def _open_csv(
+    spark: SparkSession, path: str, options: dict[str, str], schema: T.StructType | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """Read header CSV files in blocks, by many tasks, whether or not quoted texts hold line breaks."""
+    records = _data_records(spark, path)
     reader = spark.read.options(**{**READ_OPTIONS, "multiLine": "false", "columnPruning": "false", **options})
     if schema is not None:
         reader = reader.schema(schema)
-    if not found.joined:  # each line is a record
+    if records is None:
         df = reader.csv(path)
         return df if max_rows is None else add_scan_index(df, name="_line").where(F.col("_line") < max_rows).drop("_line")
-    records = _records(lines, blocks)
     if max_rows is not None:
-        records = take_first(records, max_rows, [F.col(c) for c in ("file", "block", "line")])
+        records = take_first(records, max_rows, [F.col(c) for c in _PLACE])
     texts = getattr(records.select("value")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(reader.option("header", "false")._jreader.csv(texts), spark)
 
 
+def read_csv_in_order(spark: SparkSession, path: str, schema: T.StructType, name: str = "line_number") -> DataFrame:
+    """As ``read_csv`` for one file, with the number of each record in the file, from 1, as first column."""
+    records = _data_records(spark, path)
+    if records is None:
+        return add_scan_index(read_csv(spark, path, schema), name=name, start=1)
+    options = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "multiLine")} | {"mode": "FAILFAST"}
+    parsed = F.from_csv("value", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), options)
+    return add_row_index(records, [F.col(c) for c in _PLACE], name=name, start=1).select(name, parsed.alias("r")).select(name, "r.*")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV with a declared schema; a line that does not fit fails the read."""
     return _open_csv(spark, path, {"mode": "FAILFAST"}, schema)

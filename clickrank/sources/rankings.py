@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickrank.settings import SCHEMAS
 from clickrank.sources.csv_io import READ_OPTIONS, WRITE_OPTIONS
@@ -59,9 +60,10 @@ def write_batches(df: DataFrame, path: str, batch_column: str = "batch") -> None
 
 
 def read_rankings(spark: SparkSession, path: str) -> DataFrame:
-    """All written rows: the header line is skipped and each line parsed with the declared schema."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    schema = SCHEMAS["sample_submission"].simpleString()[len("struct<"):-1].replace(":", " ")
-    options = {k: v for k, v in READ_OPTIONS.items() if k != "header"}
-    parsed = lines.where(F.col("value") != ",".join(COLUMNS)).select(F.from_csv("value", schema, options).alias("r"))
-    return parsed.select("r.display_id", "r.ad_id")
+    """All written rows, parsed with the declared schema; the header line is skipped.
+
+    Ranked texts may hold line breaks, so each file is read whole; a batch has many files.
+    """
+    schema = T.StructType([*SCHEMAS["sample_submission"].fields, T.StructField("batch", T.IntegerType())])
+    written = spark.read.options(**{**READ_OPTIONS, "header": "false", "lineSep": "\n"}).schema(schema).csv(path)
+    return written.where(F.col("batch") != HEADER_BATCH).select(*COLUMNS)

@@ -178,16 +178,32 @@ def update(model: DataFrame, batch_features: DataFrame, alpha: float = ALPHA) ->
     return merge_statistics(model, class_statistics(batch_features), alpha)
 
 
-def merge_statistics(model: DataFrame, statistics: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Add per-class statistics to a model's and recompute every log value."""
+def remove(model: DataFrame, features: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Take rows that a model was fitted on out of it: the result equals a fit without them.
+
+    Counts and sums are subtracted, so the other rows are not read again.  A class
+    that keeps no row goes.
+    """
+    gone = class_statistics(features).select(
+        "ad_id", (-F.col("class_count")).alias("class_count"), F.transform("feature_sums", lambda s: -s).alias("feature_sums")
+    )
+    return finalize(_sum_statistics(model, gone).where("class_count > 0"), alpha)
+
+
+def _sum_statistics(model: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Per class, the counts and sums of both tables added up."""
     both = model.select("ad_id", "class_count", "feature_sums").unionByName(
         statistics.select("ad_id", "class_count", "feature_sums")
     )
-    summed = both.groupBy("ad_id").agg(
+    return both.groupBy("ad_id").agg(
         F.sum("class_count").cast("long").alias("class_count"),
         F.array(*[F.sum(F.col("feature_sums")[i]).cast("double") for i in range(len(FEATURES))]).alias("feature_sums"),
     )
-    return finalize(summed, alpha)
+
+
+def merge_statistics(model: DataFrame, statistics: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Add per-class statistics to a model's and recompute every log value."""
+    return finalize(_sum_statistics(model, statistics), alpha)
 
 
 # ---------------------------------------------------------------- scoring

@@ -124,7 +124,9 @@ def run_validation_slice(spark, folder: str, offset: int = SLICE_OFFSET, n: int
 
 
 def run_validation_slice_accuracy(spark, folder: str, offset: int = SLICE_OFFSET, n: int = SLICE_ROWS) -> DataFrame:
-    """Top-class accuracy of the model on the held-out slice."""
+    """Top-class accuracy on the held-out slice of the model without the slice's rows."""
     stage = training_stage(spark, folder)
-    held_out = validation_slice(stage.stored_wide_training_set(), offset, n)
-    return model_accuracy(stage.model(), nb.accepted_rows(held_out))
+    held_out = nb.accepted_rows(validation_slice(stage.stored_wide_training_set(), offset, n))
+    held_out = stage.store.put("validation_rows", held_out)
+    unseen = stage.store.put("model_without_slice", nb.remove(stage.model(), held_out))
+    return model_accuracy(unseen, held_out)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickrank.operators import naive_bayes as nb
 from clickrank.plans import reports, samples
 from clickrank.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows
@@ -35,3 +36,21 @@ def test_sampled_wide_rows(spark, sf0001):
     ids = [r[0] for r in some.select("display_id").distinct().collect()]
     assert len(ids) == 50
     assert sorted(map(str, some.collect())) == sorted(map(str, every.where(every.display_id.isin(ids)).collect()))
+
+
+def test_slice_is_scored_by_a_model_that_has_not_seen_it(spark, sf0001, sf001):
+    sql = reference_sql("validation_slice_accuracy")
+    for folder, offset, n in ((sf0001, 500, 900), (sf001, 20_000, 700)):
+        small = sql.replace("LIMIT 100000 OFFSET 70000000", f"LIMIT {n} OFFSET {offset}")
+        assert small != sql
+        assert_same_rows(samples.run_validation_slice_accuracy(spark, folder, offset=offset, n=n), small, folder)
+
+
+def test_rows_taken_out_of_a_model_leave_no_trace(spark):
+    columns = ["ad_id", *nb.X]
+    rows = [(1, 1.0, 2.0, 3.0, 4.0), (1, 1.0, 2.0, 3.0, 4.0), (1, 0.0, 5.0, 1.0, 6.0), (2, 1.0, 1.0, 1.0, 1.0), (3, 2.0, 2.0, 2.0, 2.0)]
+    gone = [rows[0], rows[3]]  # one of two equal rows, and the only row of ad 2
+    left = [rows[1], rows[2], rows[4]]
+    found = nb.remove(nb.fit(spark.createDataFrame(rows, columns)), spark.createDataFrame(gone, columns))
+    expected = nb.fit(spark.createDataFrame(left, columns))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))

@@ -21,7 +21,7 @@ from clickrank.operators.keys import assert_unique
 from clickrank.operators.lists import code_lists
 from clickrank.operators.numbering import dense_codes, take_first
 from clickrank.sources.csv_io import export_csv
-from clickrank.sources.storage import TableStore
+from clickrank.sources.storage import NamedTables, TableStore
 from clickrank.sources.tables import ClickTables
 
 TRAINING_COLUMNS = (
@@ -209,8 +209,8 @@ class FeatureStage:
             self._built[name] = self.store.put(name, build())
         return self._built[name]
 
-    def prepare(self) -> "FeatureStage":
-        """Build the dictionaries, tag lists and ad features, independent ones at the same time.
+    def prepare(self, ads: bool = True) -> "FeatureStage":
+        """Build the dictionaries, tag lists and, with ``ads``, ad features, independent ones at the same time.
 
         Each is a small job over a catalogue table; submitting independent
         jobs together lets them share the cluster instead of queueing.
@@ -218,7 +218,7 @@ class FeatureStage:
         waves = (
             (self.topic_dictionary, self.category_dictionary, self.country_dictionary, self.province_dictionary),
             (self.topic_lists, self.category_lists),
-            (self.ad_document_features,),
+            (self.ad_document_features,) if ads else (),
         )
         with ThreadPoolExecutor(max_workers=4) as pool:
             for wave in waves:
@@ -276,7 +276,7 @@ class FeatureStage:
     def training_set(self, impressions: DataFrame | None = None) -> DataFrame:
         """The inner-joined table: only impressions with every part matched."""
         t = self.tables
-        self.prepare()
+        self.prepare(ads=False)
         clicks = t.clicks_train if impressions is None else impressions
         ctx = event_context(
             t.display_events, self.country_dictionary(), self.province_dictionary(),
@@ -372,23 +372,23 @@ def run_category_dictionary(spark, folder: str) -> DataFrame:
 
 
 def run_topic_lists(spark, folder: str) -> DataFrame:
-    """Per document, its topic codes as one comma-separated text."""
-    return _stage(spark, folder).topic_lists()
+    """Per document, its topic codes as one comma-separated text; replaces the stored table."""
+    return NamedTables(spark, folder).put("topic_lists", _stage(spark, folder).topic_lists())
 
 
 def run_category_lists(spark, folder: str) -> DataFrame:
-    """Per document, its category codes as one comma-separated text."""
-    return _stage(spark, folder).category_lists()
+    """Per document, its category codes as one comma-separated text; replaces the stored table."""
+    return NamedTables(spark, folder).put("category_lists", _stage(spark, folder).category_lists())
 
 
 def run_country_dictionary(spark, folder: str) -> DataFrame:
-    """Codes of the countries (geo part 1) of all display events."""
-    return _stage(spark, folder).country_dictionary()
+    """Codes of the countries (geo part 1) of all display events; replaces the stored table."""
+    return NamedTables(spark, folder).put("country_dictionary", _stage(spark, folder).country_dictionary())
 
 
 def run_province_dictionary(spark, folder: str) -> DataFrame:
-    """Codes of the regions (geo part 2) of all display events."""
-    return _stage(spark, folder).province_dictionary()
+    """Codes of the regions (geo part 2) of all display events; replaces the stored table."""
+    return NamedTables(spark, folder).put("province_dictionary", _stage(spark, folder).province_dictionary())
 
 
 def run_split_geo_paths(spark, folder: str) -> DataFrame:
@@ -418,23 +418,24 @@ def run_ad_document_features(spark, folder: str) -> DataFrame:
 
 
 def run_impression_subsample(spark, folder: str) -> DataFrame:
-    """The first million impressions in display, ad, click order."""
-    return _stage(spark, folder).impression_subsample()
+    """The first million impressions in display, ad, click order; replaces the stored table."""
+    return NamedTables(spark, folder).put("impression_subsample", impression_subsample(ClickTables(spark, folder).clicks_train))
 
 
 def run_training_set(spark, folder: str) -> DataFrame:
-    """The inner-joined training table, stored."""
-    return _stage(spark, folder).stored_training_set()
+    """The inner-joined training table; replaces the stored one."""
+    return NamedTables(spark, folder).put("training_set", _stage(spark, folder).training_set())
 
 
 def run_wide_training_set(spark, folder: str) -> DataFrame:
-    """The left-joined training table with both pages' features, stored and exported as header CSV."""
+    """The left-joined training table with both pages' features; replaces the stored one and is exported as header CSV."""
     stage = _stage(spark, folder)
-    export_csv(stage.stored_wide_training_set(), stage.store.path("wide_training_set_csv"))
-    return stage.stored_wide_training_set()
+    wide = NamedTables(spark, folder).put("wide_training_set", stage.wide_training_set())
+    export_csv(wide, stage.store.path("wide_training_set_csv"))
+    return wide
 
 
 def run_subsample_training_set(spark, folder: str) -> DataFrame:
-    """The wide training table over the first million impressions only, stored."""
+    """The wide training table over the first million impressions only; replaces the stored one."""
     stage = _stage(spark, folder)
-    return stage.store.put("subsample_training_set", stage.wide_training_set(stage.impression_subsample()))
+    return NamedTables(spark, folder).put("subsample_training_set", stage.wide_training_set(stage.impression_subsample()))

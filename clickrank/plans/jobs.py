@@ -3,13 +3,15 @@ the hand-in file, model storage, clustered impressions and full rebuilds."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickrank.operators import naive_bayes as nb
 from clickrank.operators.numbering import add_row_index
-from clickrank.plans.features import WIDE_COLUMNS, FeatureStage
+from clickrank.plans.features import WIDE_COLUMNS, FeatureStage, impression_subsample
 from clickrank.plans.model import TrainingStage
 from clickrank.plans.ranking import RankingStage, rank_candidates
 from clickrank.plans.samples import sample_displays
@@ -17,13 +19,14 @@ from clickrank.settings import SCHEMAS
 from clickrank.sources import rankings
 from clickrank.sources.csv_io import READ_OPTIONS, export_csv, read_csv, read_csv_in_order, write_single_csv
 from clickrank.sources.model_store import load_model, save_model
+from clickrank.sources.storage import NamedTables
 from clickrank.sources.tables import ClickTables
 
 # Requests per batch of ranked output.
 RANKING_BATCH_SIZE = 10_000
 
-# Buckets of the clustered impression table.
-IMPRESSION_BUCKETS = 8
+# Impressions in a bucket of the clustered table, about 100 MB.
+BUCKET_ROWS = 10_000_000
 
 WIDE_SCHEMA = T.StructType(
     [
@@ -95,11 +98,16 @@ def model_roundtrip(stage: TrainingStage) -> DataFrame:
     return load_model(stage.spark, stage.model_path()).classes
 
 
-def cluster_impressions_by_display(stage: FeatureStage, buckets: int = IMPRESSION_BUCKETS) -> DataFrame:
-    """Store impressions bucketed and sorted by display id, for joins and lookups without a shuffle."""
+def cluster_impressions_by_display(stage: FeatureStage, buckets: int | None = None) -> DataFrame:
+    """Store impressions bucketed and sorted by display id, for joins and lookups without a shuffle.
+
+    Without a number of ``buckets`` it follows from the number of impressions.  Each bucket is one file.
+    """
     name = "clicks_by_display"
+    clicks = stage.tables.clicks_train.select("display_id", "ad_id", "clicked")
+    buckets = buckets or max(8, math.ceil(clicks.count() / BUCKET_ROWS))
     (
-        stage.tables.clicks_train.select("display_id", "ad_id", "clicked")
+        clicks.repartition(buckets, "display_id")  # deals rows as the buckets do
         .write.mode("overwrite")
         .bucketBy(buckets, "display_id")
         .sortBy("display_id")
@@ -109,28 +117,28 @@ def cluster_impressions_by_display(stage: FeatureStage, buckets: int = IMPRESSIO
     return stage.spark.table(name)
 
 
-def rebuild_derived_tables(stage: TrainingStage) -> DataFrame:
-    """Rebuild and store every derived table from the raw tables; report each one's rows."""
+def rebuild_derived_tables(stage: TrainingStage, tables: NamedTables) -> DataFrame:
+    """Rebuild every derived table from the raw tables, replacing the stored ones; report each one's rows."""
+    clicks = stage.tables.clicks_train
     built = {
-        "topic_lists": stage.topic_lists(),
-        "category_lists": stage.category_lists(),
-        "country_dictionary": stage.country_dictionary(),
-        "province_dictionary": stage.province_dictionary(),
-        "impression_subsample": stage.impression_subsample(),
-        "sample_displays": stage.store.put("sample_displays", sample_displays(stage.tables.clicks_train)),
-        "training_set": stage.stored_training_set(),
-        "wide_training_set": stage.stored_wide_training_set(),
+        "topic_lists": stage.topic_lists,
+        "category_lists": stage.category_lists,
+        "country_dictionary": stage.country_dictionary,
+        "province_dictionary": stage.province_dictionary,
+        "impression_subsample": lambda: impression_subsample(clicks),
+        "sample_displays": lambda: sample_displays(clicks),
+        "training_set": stage.training_set,
+        "wide_training_set": stage.wide_training_set,
     }
-    counts = [(name, df.count()) for name, df in built.items()]
+    counts = [(name, tables.put(name, build()).count()) for name, build in built.items()]
     return stage.spark.createDataFrame(counts, "name string, rows bigint")
 
 
 def end_to_end_ranking(stage: RankingStage) -> DataFrame:
-    """Raw tables to ranked lists: dictionaries and tag lists, training table, model, ranking."""
-    stage.topic_lists()
-    stage.category_lists()
-    stage.country_dictionary()
-    stage.province_dictionary()
+    """Raw tables to ranked lists: dictionaries and tag lists, training table, model, ranking.
+
+    The model learns from the stored training table.
+    """
     stage.stored_wide_training_set()
     stored = stage.stored_model()
     ranked = rank_candidates(stage.requests(), stage.contexts(stored.countries), stored.classes)
@@ -173,7 +181,7 @@ def run_cluster_impressions_by_display(spark, folder: str) -> DataFrame:
 
 def run_rebuild_derived_tables(spark, folder: str) -> DataFrame:
     """Every derived table rebuilt and stored, with its row count."""
-    return rebuild_derived_tables(TrainingStage(ClickTables(spark, folder)))
+    return rebuild_derived_tables(TrainingStage(ClickTables(spark, folder)), NamedTables(spark, folder))
 
 
 def run_end_to_end_ranking(spark, folder: str) -> DataFrame:

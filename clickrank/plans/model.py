@@ -19,6 +19,9 @@ class TrainingStage(FeatureStage):
     """Feature stage plus the model fitted on all impressions."""
 
     def training_rows(self) -> DataFrame:
+        """The rows that a model learns from; a wide table that this stage has stored holds them already."""
+        if "wide_training_set" in self._built:
+            return self._built["wide_training_set"]
         return self._stored("model_rows", self.model_rows)
 
     def accepted(self, rows: DataFrame | None = None) -> DataFrame:
@@ -115,7 +118,9 @@ def run_update_model_with_batch(spark, folder: str) -> DataFrame:
     rows = nb.accepted_rows(stage.training_rows(), keep=("display_id",))
     first = nb.fit(rows.where(F.pmod("display_id", F.lit(2)) == 0))
     first = stage.store.put("model_first_part", first)
-    return nb.update(first, rows.where(F.pmod("display_id", F.lit(2)) != 0))
+    # Stored, as the total of all classes needs the batch's counts again.
+    batch = stage.store.put("batch_statistics", nb.class_statistics(rows.where(F.pmod("display_id", F.lit(2)) != 0)))
+    return nb.merge_statistics(first, batch)
 
 
 def merge_model_update(stage: TrainingStage, cut: int | None = None) -> DataFrame:
@@ -142,7 +147,8 @@ def run_merge_model_update(spark, folder: str) -> DataFrame:
 
 def run_fit_model_epochs(spark, folder: str, epochs: int = 1) -> DataFrame:
     """The model fitted with several passes over the training rows."""
-    return nb.fit(training_stage(spark, folder).accepted(), epochs=epochs)
+    stage = training_stage(spark, folder)
+    return nb.finalize(stage.store.put("epoch_statistics", nb.class_statistics(stage.accepted(), epochs)))
 
 
 def run_clicked_only_model(spark, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from clickrank.operators.sampling import sample_fraction, sample_rows
 from clickrank.plans.features import WIDE_COLUMNS, FeatureStage
 from clickrank.plans.model import model_accuracy, training_stage
 from clickrank.operators import naive_bayes as nb
-from clickrank.sources.storage import TableStore
+from clickrank.sources.storage import NamedTables, TableStore
 from clickrank.sources.tables import ClickTables
 
 # Sample sizes of the feature stage: ten million impressions, then up to a
@@ -64,9 +64,8 @@ def run_sample_impressions(spark, folder: str) -> DataFrame:
 
 
 def run_sample_displays(spark, folder: str) -> DataFrame:
-    """Up to a million displays drawn from a ten-million-impression sample, stored."""
-    stage = FeatureStage(ClickTables(spark, folder))
-    return stage.store.put("sample_displays", sample_displays(stage.tables.clicks_train))
+    """Up to a million displays drawn from a ten-million-impression sample; replaces the stored ones."""
+    return NamedTables(spark, folder).put("sample_displays", sample_displays(ClickTables(spark, folder).clicks_train))
 
 
 def run_count_sampled_displays(spark, folder: str) -> DataFrame:

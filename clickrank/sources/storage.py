@@ -1,7 +1,8 @@
-"""Stored derived tables: written in full, replacing any earlier version."""
+"""Stored tables: those of one run, and those that later runs find and replace."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -49,3 +50,44 @@ class TableStore:
 
     def get(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+
+class NamedTables:
+    """Tables that a later run finds under their names and replaces.
+
+    They stand under ``spark.checkpoint.dir``, apart for each folder of raw tables.  A table has two
+    places.  A new version is written to the one that is not in use, and counts from the moment it is
+    complete: readers get the old table or the new one, never a mix, and a run that fails changes
+    nothing.  The version before stays readable until the next one is written, and no more than these
+    two exist.  One run at a time may write a table.
+    """
+
+    def __init__(self, spark: SparkSession, source: str):
+        self.spark = spark
+        self.root = f"{work_dir(spark)}/clickrank-tables/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+    def _completed(self, place: str) -> int:
+        """When the version at ``place`` was completed, or 0 if there is none."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{place}/_SUCCESS")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return files.getFileStatus(path).getModificationTime() if files.exists(path) else 0
+
+    def _places(self, name: str) -> list[str]:
+        """Both places of a table, the older or unfinished version first."""
+        return sorted((f"{self.root}/{name}/{place}" for place in ("a", "b")), key=self._completed)
+
+    def exists(self, name: str) -> bool:
+        return self._completed(self._places(name)[1]) > 0
+
+    def path(self, name: str) -> str:
+        """Where the current version is."""
+        return self._places(name)[1]
+
+    def get(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace the table and return the stored rows."""
+        place = self._places(name)[0]
+        df.write.mode("overwrite").parquet(place)
+        return self.spark.read.parquet(place)

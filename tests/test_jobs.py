@@ -8,6 +8,7 @@ import pytest
 
 from clickrank.plans import jobs, ranking
 from clickrank.plans.reference_sql import reference_sql
+from clickrank.sources.storage import NamedTables
 from clickrank.sources.tables import ClickTables
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -70,8 +71,8 @@ def test_retried_batch_is_not_duplicated(spark, sf001):
 
 def test_rebuild_counts(spark, sf001):
     stage = jobs.TrainingStage(ClickTables(spark, sf001))
-    first = dict(tuple(r) for r in jobs.rebuild_derived_tables(stage).collect())
-    second = dict(tuple(r) for r in jobs.rebuild_derived_tables(jobs.TrainingStage(ClickTables(spark, sf001))).collect())
+    first = dict(tuple(r) for r in jobs.rebuild_derived_tables(stage, NamedTables(spark, sf001)).collect())
+    second = dict(tuple(r) for r in jobs.rebuild_derived_tables(jobs.TrainingStage(ClickTables(spark, sf001)), NamedTables(spark, sf001)).collect())
     assert first == second
     for name in ("topic_lists", "country_dictionary", "training_set", "wide_training_set"):
         _, rows = duckdb_rows(reference_sql(name), sf001)

@@ -74,3 +74,10 @@ def test_approx_distinct_within_bounds(spark, sf001):
     exact_displays = clicks.select("display_id").distinct().count()
     assert got["ads"] == exact_ads  # below the exact-count limit
     assert abs(got["displays"] - exact_displays) <= 0.05 * exact_displays
+
+
+def test_sampled_displays_are_counted(spark, sf0001):
+    clicks = spark.read.parquet(f"{sf0001}/clicks_train.parquet")
+    found = samples.run_count_sampled_displays(spark, sf0001)
+    assert found.columns == ["sampled_displays"]
+    assert found.first()[0] == clicks.select("display_id").distinct().count()

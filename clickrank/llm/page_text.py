@@ -4,7 +4,9 @@ The texts of a page are grouped by their tag path, the block elements from the r
 path is measured by its text and its punctuation per block: prose is long and punctuated, menus
 and notices are not.  A path's measure is smoothed with those beside it under the same parent,
 so that a short heading counts with its paragraphs.  The content node is the smallest element
-around all blocks of the best paths.  All its blocks are kept, short lists and tables too.
+around all blocks of the best paths.  All its blocks are kept, short lists and tables too.  Only
+where the article is spread over several parts of that element, what stands before its first and
+after its last part isn't kept, but for headings.
 """
 
 import html
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|(?=<)|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
+_HEADING = re.compile("h[1-6]$")
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 #: Elements that are no blocks of their own.
@@ -29,10 +32,25 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 LEFT_OUT = set("aside button footer form head header iframe menu nav noscript option script select style svg template textarea title".split())
 LEFT_OUT_NAMES = set("ad ads advert advertisement banner breadcrumb comment comments cookie footer header menu nav navbar navigation newsletter notice promo related share sidebar social sponsored subscribe".split())
 
+#: Elements that no name leaves out, and words that make a name one of a state or layout: ``no-sidebar``, ``comments-open``.
+ROOTS = {"html", "body", "main"}
+MODIFIERS = set("closed disabled enabled fixed has hidden hide is no not off on open show sticky visible with without".split())
+
 #: Share of the best path's measure that a path needs.
 SHARE = 0.15
 
 
+def _named_out(element: str, attributes: str) -> bool:
+    """Whether a class, id or role says that an element has no main text."""
+    if element in ROOTS:
+        return False
+    for name in " ".join(_NAMES.findall(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", name))
+        if words & LEFT_OUT_NAMES and not words & MODIFIERS and (element != "article" or "comment" in words):
+            return True
+    return False
+
+
 def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
     """Tag path, elements and text of every block outside the elements that are left out.
 
@@ -69,8 +87,7 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]
                 path.pop()
             elements[len(path) :] = [position]
             path.append(name)
-            names = {word for found in _NAMES.findall(match[3]) for word in re.split(r"[^a-z]+", found.lower())}
-            if not hidden and (name in LEFT_OUT or names & LEFT_OUT_NAMES):
+            if not hidden and (name in LEFT_OUT or _named_out(name, match[3])):
                 hidden = len(path)
             if name in ("script", "style", "textarea", "title"):
                 end = re.compile(f"</{name}", re.I).search(page, position)
@@ -95,9 +112,14 @@ def main_text(page: str) -> str:
     for path, value in fused.items():
         beside[path[:-1]] = max(beside[path[:-1]], value)
     least = SHARE * max(fused.values(), default=0.0)
-    best = [elements[:-1] for path, elements, _ in blocks if (fused[path] + beside[path[:-1]]) / 2 >= least]
-    node = commonprefix(best)
-    return "\n".join(text for _, elements, text in blocks if elements[: len(node)] == node)
+    best = [i for i, (path, _, _) in enumerate(blocks) if (fused[path] + beside[path[:-1]]) / 2 >= least]
+    node = commonprefix([blocks[i][1][:-1] for i in best])
+    depth = len(node)
+    inside = [i for i, (_, elements, _) in enumerate(blocks) if elements[:depth] == node]
+    if best and all(len(blocks[i][1]) > depth + 1 for i in best) and not {"article", "main"} & set(blocks[best[0]][0][:depth]):
+        first, last = blocks[best[0]][1][depth], blocks[best[-1]][1][depth]  # parts are known by where they begin
+        inside = [i for i in inside if first <= (blocks[i][1][depth:] or (0,))[0] <= last or _HEADING.match(blocks[i][0][-1])]
+    return "\n".join(blocks[i][2] for i in inside)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """Conversations as one training text each, with typed content parts.
 
 A turn is written as ``<|im_start|>role``, a line break, its parts and ``<|im_end|>``.  Text
-parts are written as they are, except that a backslash goes into every ``<|`` they hold, so no
-text can look like a marker and all can be read back.  Other parts (image, audio, document)
+parts are written as they are, except that a backslash goes into every ``<|`` that they hold or
+that neighbouring ones form, so no text can look like a marker and all can be read back.  Other parts (image, audio, document)
 leave the placeholder ``<|type|>`` and an entry in the list of attachments.
 """
 
@@ -13,6 +13,9 @@ from clickrank.llm.expressions import let
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 
+#: A line break in a role, which ends with the first line.
+BREAK = "<|br|>"
+
 PARTS = "array<struct<type:string,text:string,ref:string,tokens:int>>"
 
 
@@ -29,10 +32,19 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), F.lit(None).alias("ref"), F.lit(0).alias("tokens"))).cast(PARTS)
 
 
-def _written(part: Column) -> Column:
-    return F.when(part["type"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(F.coalesce(part["type"], F.lit("unknown")), r"[^A-Za-z0-9_]", "_"), F.lit("|>"))
-    )
+def _written(parts: Column) -> Column:
+    """All parts in a row; texts that stand next to each other are escaped as one."""
+    empty = F.lit("")
+
+    def step(state: Column, part: Column) -> Column:
+        name = F.regexp_replace(F.coalesce(part["type"], F.lit("unknown")), r"[^A-Za-z0-9_]", "_")
+        placeholder = F.concat(state["done"], escaped(state["text"]), F.lit("<|"), name, F.lit("|>"))
+        return F.when(
+            part["type"] == "text", F.struct(state["done"].alias("done"), F.concat(state["text"], F.coalesce(part["text"], empty)).alias("text"))
+        ).otherwise(F.struct(placeholder.alias("done"), empty.alias("text")))
+
+    start = F.struct(empty.alias("done"), empty.alias("text"))
+    return F.aggregate(parts, start, step, lambda state: F.concat(state["done"], escaped(state["text"])))
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -47,13 +59,13 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     Null roles, texts and parts are empty.  Repeated turns are all written.  Other columns are
     ignored.
     """
-    role = F.regexp_replace(escaped(F.coalesce(F.col("role"), F.lit(""))), "\n", " ")
+    role = F.replace(escaped(F.coalesce(F.col("role"), F.lit(""))), F.lit("\n"), F.lit(BREAK))
     parts = F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS))
     written = turns.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
         role.alias("role"),
-        F.array_join(F.transform(parts, _written), "").alias("body"),
+        _written(parts).alias("body"),
         F.filter(parts, lambda p: ~p["type"].eqNullSafe("text")).alias("attached"),
     )
     together = written.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "body", "attached"))).alias("turns"))
@@ -80,7 +92,7 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
     def turn(block: Column) -> Column:
         role = F.substring_index(block, "\n", 1)
         body = F.substring(block, F.length(role) + 2, F.length(block) - F.length(role) - 1 - len(END))
-        return F.struct(unescaped(role).alias("role"), unescaped(body).alias("text"))
+        return F.struct(unescaped(F.replace(role, F.lit(BREAK), F.lit("\n"))).alias("role"), unescaped(body).alias("text"))
 
     def loss(blocks: Column) -> Column:
         texts = F.transform("loss_mask", lambda m: unescaped(F.substring(F.get(blocks, m["turn"]), m["start"] + 1, m["length"])))

@@ -27,11 +27,12 @@ from clickrank.llm.words import chunks
 TEXTS = 40
 CHARS = 600
 
-#: Languages with the most labelled texts that are learned, at most.
-LANGUAGES = 200
+#: Characters that are read of all languages together; with over a hundred languages, each gets fewer texts.
+LEARNED = 2_400_000
 
-#: Letters with a column of their own in the table of next states.
+#: Letters with a column of their own in the table of next states, and entries of that table, at most.
 LETTERS = 120
+ENTRIES = 60_000_000
 
 #: Characters that are parsed in one go; a longer text is parsed in stretches and summed up.
 STRETCH = 256
@@ -90,21 +91,23 @@ def _normalised(points: np.ndarray, first: np.ndarray, codes: np.ndarray) -> tup
     return found[keep], begins
 
 
-def learn_languages(labelled: DataFrame, texts: int = TEXTS, chars: int = CHARS) -> LanguageModel:
-    """Fit a model on a bounded sample of ``text, lang`` rows.
+def learn_languages(labelled: DataFrame, texts: int = TEXTS, chars: int = CHARS, learned: int = LEARNED) -> LanguageModel:
+    """Fit a model of all languages on a bounded sample of ``text, lang`` rows.
 
     Per language, ``texts`` rows are drawn by a hash of their text, and up to ``chars``
-    characters from the middle of each are learned.  Rows without text or language are left out.
+    characters from the middle of each are learned, but no more than about ``learned`` of all
+    languages together.  Rows without text or language are left out.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = rows.where("text RLIKE '\\\\p{L}' AND lang IS NOT NULL")
-    most = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    share = learned // max(1, rows.agg(F.count_distinct("lang")).first()[0])
+    texts = max(1, min(texts, share // chars))
+    chars = max(1, min(chars, share // texts))
     middle = F.greatest(F.lit(1), ((F.length("text") - chars) / 2).cast("int"))
     drawn = (
         rows.select("lang", F.xxhash64("text").alias("draw"), F.substring("text", middle, F.lit(chars)).alias("text"))
         .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
         .where(F.col("n") <= texts)
-        .join(most.select("lang"), "lang", "left_semi")
         .orderBy("lang", "n")
         .collect()
     )
@@ -117,13 +120,14 @@ def learn_languages(labelled: DataFrame, texts: int = TEXTS, chars: int = CHARS)
     for point in range(0x110000):
         if (character := chr(point)).isalpha():
             codes[point] = common.get(character.lower(), 1)
-    width = min(len(common), LETTERS) + 2
+    # An automaton has fewer than two states for each character.
+    width = min(len(common), LETTERS, ENTRIES // (2 * sum(map(len, by_language.values())) + 1)) + 2
     rare: dict[int, int] = {}
     tables, roots, costs, base = [], [], [], 0
     for text in by_language.values():
         points = np.array([ord(c) for c in text], np.uint32)
-        learned, _ = _normalised(points, np.array([0, len(points)]), codes)
-        moves = _suffix_automaton(learned.tolist())
+        known, _ = _normalised(points, np.array([0, len(points)]), codes)
+        moves = _suffix_automaton(known.tolist())
         restart = np.array([base + moves[0].get(code, 0) for code in range(width)], np.int32) * 2 + 1
         table = np.tile(restart, (len(moves), 1))
         for state, targets in enumerate(moves):
@@ -134,7 +138,7 @@ def learn_languages(labelled: DataFrame, texts: int = TEXTS, chars: int = CHARS)
                     rare[(base + state) << 21 | code] = (base + target) * 2
         tables.append(table)
         roots.append(base)
-        costs.append(np.log(2.0 + len(learned)))
+        costs.append(np.log(2.0 + len(known)))
         base += len(moves)
     table = np.concatenate(tables) if tables else np.zeros((0, width), np.int32)
     keys = np.array(sorted(rare), np.int64)

@@ -27,6 +27,8 @@ NAMES = {
     "lgpl-2.1": "(?:gnu lesser general public license|gnu lgpl|lgpl)(?: version| v)? ?2 1",
     "lgpl-3.0": "(?:gnu lesser general public license|gnu lgpl|lgpl)(?: version| v)? ?3(?: 0)?",
     "agpl-3.0": "(?:gnu affero general public license|gnu agpl|agpl)(?: version| v)? ?3(?: 0)?",
+    "bsl-1.0": "(?:boost(?: software)?(?: license)?|bsl)(?: version| v)? ?1 0",
+    "unlicense": "unlicense",
     "cc0-1.0": "(?:creative commons )?(?:cc0|zero)(?: v)? ?1 0(?: universal)?",
 }
 for _code, _words in {
@@ -45,6 +47,8 @@ _UNDER = (
     "(?:(?:this|the) (?:\\w+ ){1,6}(?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|available|made available) under "
     "(?:an? |the )?(?:terms of (?:the )?)?"
 )
+_TAG = "(?:spdx licen[sc]e identifier |licen[sc]e )"
+_SEE = "(?: see (?:the )?(?:\\w+ ){1,4}for (?:more )?(?:details|information))?"
 _LATER = " (?:or|and)(?: at your option)?(?: any)? (?:later|newer)(?: version)?"
 _GNU = {"gpl": "general public license", "lgpl": "lesser general public license", "agpl": "affero general public license"}
 _GNU_TERMS = "(?:this \\w+ is free software )?you (?:can|may) redistribute it and or modify it under the terms of the gnu "
@@ -53,8 +57,8 @@ _VERSION = "(?:either )?version"
 
 #: Sentences of notices and licence texts by identifier.  Texts are cut after ``.;:!?`` and white space.
 SENTENCES = (
-    {f"{i}-notice": f"{_UNDER}{name}(?: public)?(?: licen[sc]e)?(?: the license)?" for i, name in NAMES.items()}
-    | {f"{i}-or-later-notice": f"{_UNDER}{name}(?: licen[sc]e)?{_LATER}" for i, name in NAMES.items() if "gpl" in i}
+    {f"{i}-notice": f"(?:{_UNDER}|{_TAG}){name}(?: only)?(?: public)?(?: licen[sc]e)?(?: the license)?{_SEE}" for i, name in NAMES.items()}
+    | {f"{i}-or-later-notice": f"(?:{_UNDER}|{_TAG}){name}(?: licen[sc]e)?{_LATER}{_SEE}" for i, name in NAMES.items() if "gpl" in i}
     | {f"{i}-terms": f"{_GNU_TERMS}{name}{_FSF}" for i, name in _GNU.items()}
     | {
         f"{i}-{version}{later}-terms": f"{_GNU_TERMS}{_GNU[i]}(?:{_FSF} {_VERSION} {number}(?: of the license)?|(?: {_VERSION})? {number}(?: of the license)?{_FSF}){ending}"
@@ -78,6 +82,8 @@ SENTENCES = (
         "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
         "bsd-endorsement": "(?:3 )?neither the names? of (?:\\w+ ){1,12}may be used to endorse or promote products derived from this software without specific prior written permission",
         "mpl-2.0-copy": "if a copy of the mpl was not distributed with this file you can obtain one at https? (?:www )?mozilla org mpl 2 0",
+        "unlicense-grant": "this is free and unencumbered software released into the public domain",
+        "bsl-1.0-title": "boost software license version 1 0 august 17th 2003",
         "mpl-2.0-title": "mozilla public license version 2 0",
         "gpl-2.0-title": "gnu general public license version 2 june 1991",
         "gpl-3.0-title": "gnu general public license version 3 29 june 2007",
@@ -90,7 +96,7 @@ SENTENCES = (
 
 
 #: Any known sentence holds one of these.
-HINTS = ["licen", "permi", "distribut", "under"]
+HINTS = ["licen", "permi", "distribut", "under", "public domain"]
 
 
 def _rules() -> list[tuple[str, str]]:
@@ -107,6 +113,8 @@ def _rules() -> list[tuple[str, str]]:
         ("BSD-3-Clause", " (?:bsd-3-clause-notice|bsd-grant bsd-endorsement) "),
         ("BSD-2-Clause", " (?:bsd-2-clause-notice|bsd-grant(?! bsd-endorsement)) "),
         ("MPL-2.0", " mpl-2.0-"),
+        ("BSL-1.0", " bsl-1.0-"),
+        ("Unlicense", " unlicense-"),
     ]
     return rules + [(i.upper(), f" {i}-(?:notice|title) ") for i in NAMES if i.startswith("cc")]
 
@@ -117,8 +125,8 @@ RULES = _rules()
 
 def _identifiers(text: Column) -> Column:
     # A line without letters and digits ends a sentence.  Within one, a known sentence must begin
-    # and end with a line, but may go over several.
-    sentences = F.split(F.lower(text), r"(?<=[.;:!?])\s+|\n[^\p{L}\p{N}\n]*+\n")
+    # and end with a line, but may go over several.  What follows ``License:`` belongs to it.
+    sentences = F.split(F.lower(text), r"(?<=[.;:!?])(?<!licen[sc]e:|licen[sc]e-identifier:)\s+|\n[^\p{L}\p{N}\n]*+\n")
     hints = F.filter(sentences, lambda s: s.rlike("|".join(HINTS)))
     lines = F.transform(hints, lambda s: F.regexp_replace(F.regexp_replace(s, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n"))
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.expressions import let
+from clickrank.llm.expressions import in_blocks, let
 from clickrank.sources.storage import TableStore
 
 # Matches start where a run of their characters starts or the last match ended, and runs are
@@ -66,6 +66,10 @@ def spans(text: Column, pattern: str, hint: Column) -> Column:
             span = F.struct(start.alias("start"), end.alias("end"), *[match[c].alias(c) for c in ("value", "before", "after")])
             return F.struct(end.alias("end"), F.array_append(state["spans"], span).alias("spans"))
 
+        def block_step(state: Column, block: Column) -> Column:
+            here = F.aggregate(block, F.struct(state["end"].alias("end"), none.alias("spans")), step)
+            return let(here, lambda found: F.struct(found["end"].alias("end"), F.concat(state["spans"], found["spans"]).alias("spans")))
+
         def beside(gap: Column, edge: Column) -> Column:
             # Between two matches there may be no word: then the other match is the neighbour.
             return let(_nearest(gap), lambda word: F.when((word == "") & ~edge, "0").otherwise(word))
@@ -77,7 +81,7 @@ def spans(text: Column, pattern: str, hint: Column) -> Column:
             F.slice(before, 1, F.size(found)),
             lambda match, gap: F.struct(match["value"].alias("value"), match["after"].alias("after"), gap["gap"].alias("gap"), gap["before"].alias("before")),
         )
-        return F.aggregate(pairs, begin, step, lambda state: state["spans"])
+        return let(pairs, lambda matches: F.aggregate(in_blocks(matches), begin, block_step, lambda state: state["spans"]))
 
     matches = let(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
@@ -196,18 +200,30 @@ def _masked(text: Column, spans_by_kind: dict[str, Column]) -> Column:
 
     joined = F.array_sort(F.concat(*[named(kind, found) for kind, found in spans_by_kind.items()]))
 
-    def masked(found: Column) -> Column:
-        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    def step_in(part: Column, offset: Column) -> Callable[[Column, Column], Column]:
+        """Add a span and the text before it; ``part`` is the text from ``offset`` on."""
 
         def step(state: Column, s: Column) -> Column:
-            before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
+            before = F.substring(part, state["at"] - offset + 1, s["start"] - state["at"])
             return F.when(s["start"] < state["at"], F.struct(state["text"].alias("text"), F.greatest(state["at"], s["end"]).alias("at"))).otherwise(
                 F.struct(F.concat(state["text"], before, F.lit("["), s["kind"], F.lit("]")).alias("text"), s["end"].alias("at"))
             )
 
+        return step
+
+    def block_step(state: Column, block: Column) -> Column:
+        # Each block of spans works on its own part of the text, however long the whole is.
+        part = F.substring(text, state["at"] + 1, F.greatest(F.array_max(F.transform(block, lambda s: s["end"])) - state["at"], F.lit(0)))
+        begin = F.struct(F.lit("").alias("text"), state["at"].alias("at"))
+        here = let(part, lambda known: F.aggregate(block, begin, step_in(known, state["at"])))
+        return let(here, lambda found: F.struct(F.concat(state["text"], found["text"]).alias("text"), found["at"].alias("at")))
+
+    def masked(found: Column) -> Column:
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+
         def rest(state: Column) -> Column:
             return F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
 
-        return F.when(F.size(found) > 0, F.aggregate(found, start, step, rest)).otherwise(text)
+        return F.when(F.size(found) > 0, F.aggregate(in_blocks(found), start, block_step, rest)).otherwise(text)
 
     return let(joined, masked)

@@ -55,9 +55,12 @@ LARGE = 32
 BLOCK = 256
 
 #: Shingles that are counted together; of those, one in fewer than COMMON_AT documents isn't common.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 COMMON_AT = 3
 
+#: Bytes of text that are worked on together.  All arrays of a task grow with it.
+CHUNK = 500_000
+
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: text numbers, hashes, and set sizes.
@@ -98,7 +101,7 @@ def _counts(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, size = [], 0
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK):
             sets.append(_sets(batch.column("text"), width)[1])
             size += len(sets[-1])
             if size >= COUNTED:
@@ -144,7 +147,7 @@ def _signatures(similarity: int, width: int, common: Broadcast) -> Callable[[Ite
             doubled += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK):
             owner, shingles, sizes = _sets(batch.column("text"), width)
             rare = ~_among(shingles, common.value)
             low, high = _band(sizes), _band(sizes * 100 // similarity)
@@ -204,7 +207,7 @@ def _with_both(pairs: DataFrame, rows: DataFrame, columns: list[str]) -> DataFra
 
 def _sizes(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK):
             owner, shingles, sizes = _sets(batch.column("text"), width)
             contents = np.zeros(len(sizes), np.uint64)
             np.add.at(contents, owner, mix(shingles))
@@ -222,7 +225,7 @@ def _similar(similarity: int, width: int) -> Callable[[Iterator[pa.RecordBatch]]
     """Keep the pairs whose texts are similar enough, counted on their whole sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text_a"):
+        for batch in chunks(batches, "text_a", CHUNK):
             owner_a, shingles_a, sizes_a = _sets(batch.column("text_a"), width)
             owner_b, shingles_b, sizes_b = _sets(batch.column("text_b"), width)
             owner, shingles = np.concatenate([owner_a, owner_b]), np.concatenate([shingles_a, shingles_b])

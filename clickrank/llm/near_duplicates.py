@@ -25,11 +25,12 @@ Texts are fetched for the pairs that are left.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.components import connected_components
@@ -58,6 +59,9 @@ BLOCK = 256
 COUNTED = 2_000_000
 COMMON_AT = 3
 
+#: Rows that pass between Spark and Python at once.  Two texts each, so they take memory on both sides.
+BATCH_ROWS = 1_000
+
 #: Bytes of text that are worked on together.  All arrays of a task grow with it.
 CHUNK = 500_000
 
@@ -298,6 +302,24 @@ def near_duplicate_classes(documents: DataFrame, similarity: int = SIMILARITY, w
     document, linked where any of their texts links, and are all returned.  Other columns are
     ignored.
     """
+    with _small_batches(documents.sparkSession):
+        return _classes(documents, similarity, width)
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark pass ``BATCH_ROWS`` rows at once to Python meanwhile."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _classes(documents: DataFrame, similarity: int, width: int) -> DataFrame:
+    """``near_duplicate_classes``; all steps in Python end before it returns."""
     store = TableStore(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")

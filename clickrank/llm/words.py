@@ -136,6 +136,8 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(start, end - start)
+    # The worker waits for its next task now, and needn't keep the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def as_signed(hashes: np.ndarray) -> np.ndarray:

@@ -36,10 +36,17 @@ def stream_csv(spark: SparkSession, folder: str, schema: T.StructType, files_per
 
 _GLOB_CHARACTERS = set("*?[]{}\\")
 
+# Size of the new files in one batch.  Each batch reads the static tables anew, so many small
+# files should share one.
+BATCH_BYTES = 1 << 30
 
-def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Parquet files arriving at ``path``: a folder, or a single file.
 
+    A batch takes ``files_per_batch`` new files, or with ``bytes_per_batch`` as many as have that size.
     A file source watches folders, so the last part of the path is turned into
     a pattern matching exactly that name ('t.parquet' becomes '[t].parquet');
     a pattern matches a file and a folder alike and lists a folder's files.
@@ -47,7 +54,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, files_p
     parent, separator, name = path.rstrip("/").rpartition("/")
     if name and not (_GLOB_CHARACTERS & set(name)):
         path = f"{parent}{separator}[{name[0]}]{name[1:]}"
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(schema).parquet(path)
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.option(*limit).schema(schema).parquet(path)
 
 
 def drain(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -149,7 +157,7 @@ def _stream_folder(store: TableStore, name: str) -> tuple[str, str]:
 def run_stream_training_set(spark, folder: str) -> DataFrame:
     """Wide training rows built from impressions read as a stream."""
     stage = FeatureStage(ClickTables(spark, folder))
-    clicks = stream_parquet(spark, f"{folder}/clicks_train.parquet", SCHEMAS["clicks_train"])
+    clicks = stream_parquet(spark, f"{folder}/clicks_train.parquet", SCHEMAS["clicks_train"], bytes_per_batch=BATCH_BYTES)
     output, checkpoint = _stream_folder(stage.store, "training_set")
     return stream_training_set(stage, clicks, output, checkpoint)
 

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch forms, across batch boundaries and restarts."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -41,6 +42,21 @@ def test_stream_training_and_model_match_batch(spark, sf0001, scratch):
     assert published == 4
 
 
+def _published_batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_small_files_share_a_batch(spark, sf0001, scratch, monkeypatch):
+    _split_into_files(ClickTables(spark, sf0001).clicks_train, f"{scratch}/clicks_train.parquet", 6)
+    for name in ("display_events", "promoted_content", "documents_meta", "documents_topics", "documents_categories"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{scratch}/{name}.parquet")
+    monkeypatch.setattr(streaming, "_stream_folder", lambda store, name: (f"{scratch}/output", f"{scratch}/checkpoint"))
+    rows = streaming.run_stream_training_set(spark, scratch)
+    want = Counter(tuple(r) for r in FeatureStage(ClickTables(spark, sf0001)).wide_training_set().collect())
+    assert Counter(tuple(r) for r in rows.collect()) == want
+    assert _published_batches(f"{scratch}/checkpoint") == 1
+
+
 def test_restart_counts_nothing_twice(spark, sf0001, scratch):
     stage = FeatureStage(ClickTables(spark, sf0001))
     clicks = stage.tables.clicks_train

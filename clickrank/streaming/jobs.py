@@ -112,7 +112,10 @@ def stream_train_model(stage: FeatureStage, impressions: DataFrame, models: str,
     statistics = nb.class_statistics(features)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        nb.finalize(batch).write.mode("overwrite").parquet(f"{models}/batch_id={batch_id}")
+        # Kept, as the total needs the counts again and would take them from the stream twice.
+        counts = batch.persist()
+        nb.finalize(counts).write.mode("overwrite").parquet(f"{models}/batch_id={batch_id}")
+        counts.unpersist()
 
     query = (
         statistics.writeStream.outputMode("complete")
@@ -165,7 +168,7 @@ def run_stream_training_set(spark, folder: str) -> DataFrame:
 def run_stream_train_model(spark, folder: str) -> DataFrame:
     """The model kept current from impressions read as a stream."""
     stage = FeatureStage(ClickTables(spark, folder))
-    clicks = stream_parquet(spark, f"{folder}/clicks_train.parquet", SCHEMAS["clicks_train"])
+    clicks = stream_parquet(spark, f"{folder}/clicks_train.parquet", SCHEMAS["clicks_train"], bytes_per_batch=BATCH_BYTES)
     output, checkpoint = _stream_folder(stage.store, "train_model")
     return stream_train_model(stage, clicks, output, checkpoint)
 

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickrank.operators import naive_bayes as nb
@@ -46,17 +47,32 @@ def _published_batches(checkpoint):
     return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
 
 
-def test_small_files_share_a_batch(spark, sf0001, scratch, monkeypatch):
-    _split_into_files(ClickTables(spark, sf0001).clicks_train, f"{scratch}/clicks_train.parquet", 6)
-    for name in ("display_events", "promoted_content", "documents_meta", "documents_topics", "documents_categories"):
+@pytest.fixture()
+def in_small_files(spark, sf0001, scratch, monkeypatch):
+    """The tables with impressions and requests in six files each; streams keep their state in the same folder."""
+    split = ("clicks_train", "sample_submission")
+    for name in split:
+        _split_into_files(getattr(ClickTables(spark, sf0001), name), f"{scratch}/{name}.parquet", 6)
+    for name in set(SCHEMAS) - set(split):
         os.symlink(f"{sf0001}/{name}.parquet", f"{scratch}/{name}.parquet")
     monkeypatch.setattr(streaming, "_stream_folder", lambda store, name: (f"{scratch}/output", f"{scratch}/checkpoint"))
+    return scratch
+
+
+def test_small_files_share_a_batch(spark, sf0001, in_small_files):
+    scratch = in_small_files
     rows = streaming.run_stream_training_set(spark, scratch)
     want = Counter(tuple(r) for r in FeatureStage(ClickTables(spark, sf0001)).wide_training_set().collect())
     assert Counter(tuple(r) for r in rows.collect()) == want
     assert _published_batches(f"{scratch}/checkpoint") == 1
 
 
+def test_model_is_published_once_for_small_files(spark, sf0001, in_small_files):
+    model = streaming.run_stream_train_model(spark, in_small_files)
+    assert _model_rows(model) == _model_rows(nb.fit(nb.accepted_rows(FeatureStage(ClickTables(spark, sf0001)).wide_training_set())))
+    assert _published_batches(f"{in_small_files}/checkpoint") == 1
+
+
 def test_restart_counts_nothing_twice(spark, sf0001, scratch):
     stage = FeatureStage(ClickTables(spark, sf0001))
     clicks = stage.tables.clicks_train

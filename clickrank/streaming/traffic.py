@@ -16,7 +16,7 @@ from clickrank.operators.joins import broadcast_if_small
 from clickrank.settings import SCHEMAS
 from clickrank.sources.storage import TableStore
 from clickrank.sources.tables import ClickTables
-from clickrank.streaming.jobs import stream_parquet
+from clickrank.streaming.jobs import BATCH_BYTES, stream_parquet
 
 READERS = "publisher_id bigint, hour_start timestamp, uuid string, page_views bigint, day date, batch_id bigint"
 TRAFFIC = "publisher_id bigint, hour_start timestamp, page_views bigint, viewers bigint, batch_id bigint"
@@ -84,5 +84,5 @@ def stream_publisher_traffic(page_views: DataFrame, documents_meta: DataFrame, f
 
 def run_stream_publisher_traffic(spark, folder: str) -> DataFrame:
     """Hourly page views and readers per publisher, from page views read as a stream."""
-    views = stream_parquet(spark, f"{folder}/page_views_sample.parquet", SCHEMAS["page_views_sample"])
+    views = stream_parquet(spark, f"{folder}/page_views_sample.parquet", SCHEMAS["page_views_sample"], bytes_per_batch=BATCH_BYTES)
     return stream_publisher_traffic(views, ClickTables(spark, folder).documents_meta, TableStore(spark).path("publisher_traffic"))

@@ -21,6 +21,14 @@ def test_matches_reference_sql(spark, data_root, tables):
     assert_same_rows(traffic.run_stream_publisher_traffic(spark, folder), reference_sql("stream_publisher_traffic"), folder)
 
 
+def test_small_files_share_a_batch(spark, sf0001, scratch, monkeypatch):
+    ClickTables(spark, sf0001).page_views_sample.repartition(6).write.parquet(f"{scratch}/page_views_sample.parquet")
+    os.symlink(f"{sf0001}/documents_meta.parquet", f"{scratch}/documents_meta.parquet")
+    monkeypatch.setattr(traffic.TableStore, "path", lambda store, name: f"{scratch}/{name}")
+    assert_same_rows(traffic.run_stream_publisher_traffic(spark, scratch), reference_sql("stream_publisher_traffic"), sf0001)
+    assert [name for name in os.listdir(f"{scratch}/publisher_traffic/traffic") if "=" in name] == ["batch_id=0"]
+
+
 def test_any_order_of_batches_and_a_stop_give_the_same(spark, sf0001, scratch):
     source = ClickTables(spark, sf0001)
     parts = source.page_views_sample.randomSplit([1.0] * 5, seed=3)

@@ -179,6 +179,6 @@ def run_stream_rank_requests(spark, folder: str) -> DataFrame:
 
     stage = TrainingStage(ClickTables(spark, folder))
     stored = stage.stored_model()
-    requests = stream_parquet(spark, f"{folder}/sample_submission.parquet", SCHEMAS["sample_submission"])
+    requests = stream_parquet(spark, f"{folder}/sample_submission.parquet", SCHEMAS["sample_submission"], bytes_per_batch=BATCH_BYTES)
     output, checkpoint = _stream_folder(stage.store, "rank_requests")
     return stream_rank_requests(stage, requests, stored.classes, stored.countries, output, checkpoint)

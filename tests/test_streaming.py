@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from clickrank.operators import naive_bayes as nb
 from clickrank.plans.features import FeatureStage
 from clickrank.plans.model import TrainingStage
+from clickrank.plans.reference_sql import reference_sql
 from clickrank.settings import SCHEMAS
 from clickrank.sources import rankings
 from clickrank.sources.tables import ClickTables
 from clickrank.streaming import jobs as streaming
+from tests.compare import assert_same_rows
 
 
 def _split_into_files(df, folder, parts):
@@ -116,6 +118,12 @@ def test_stream_ranking_restart_does_not_duplicate(spark, sf0001, scratch):
         assert Counter(tuple(r) for r in rankings.read_rankings(spark, f"{scratch}/ranked").collect()) == twice
 
 
+def test_requests_in_small_files_are_ranked_together(spark, sf0001, in_small_files):
+    ranked = streaming.run_stream_rank_requests(spark, in_small_files)
+    assert_same_rows(ranked, reference_sql("rank_submission"), sf0001)
+    assert _published_batches(f"{in_small_files}/checkpoint") == 1
+
+
 def test_stream_csv_keeps_text(spark, scratch):
     # Made-up requests with blanks, tabs, empty text and NULL.
     rows = [(1, "3 2 1"), (2, "\t5  6 "), (3, ""), (4, None)]

@@ -17,7 +17,7 @@ from clickrank.plans.ranking import RankingStage, rank_candidates
 from clickrank.plans.samples import sample_displays
 from clickrank.settings import SCHEMAS
 from clickrank.sources import rankings
-from clickrank.sources.csv_io import READ_OPTIONS, export_csv, read_csv, read_csv_in_order, write_single_csv
+from clickrank.sources.csv_io import export_csv, read_csv, read_csv_in_order, read_csv_text, write_single_csv
 from clickrank.sources.model_store import load_model, save_model
 from clickrank.sources.storage import NamedTables
 from clickrank.sources.tables import ClickTables
@@ -61,11 +61,12 @@ def train_model_from_csv(stage: TrainingStage, path: str) -> DataFrame:
     with its dictionaries and settings and returned as read back.
     """
     spark = stage.spark
-    rows = spark.read.options(**READ_OPTIONS).csv(path)
+    rows = read_csv_text(spark, path)
     needed = ("display_id", "ad_id", "dow", "state", "platform", "month")
     rows = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in needed])
     stage.store.put("rejected_csv_lines", nb.rejected_rows(rows))
-    classes = nb.fit(nb.accepted_rows(rows))
+    # Stored, as the total needs the counts again and the text would be read twice for them.
+    classes = nb.finalize(stage.store.put("csv_class_statistics", nb.class_statistics(nb.accepted_rows(rows))))
     path_model = stage.store.path("model_from_csv")
     save_model(spark, path_model, classes, stage.country_dictionary(), stage.province_dictionary())
     return load_model(spark, path_model).classes

@@ -155,6 +155,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return _open_csv(spark, path, {"mode": "FAILFAST"}, schema)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV without a declared schema: every column as text, named by the header."""
+    named = spark.read.options(**READ_OPTIONS).csv(path).schema
+    return _open_csv(spark, path, {"columnPruning": "true"}, named)
+
+
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Read header CSV with a declared schema and return (rows, rejected lines).
 

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from clickrank.sources.csv_io import ingest_files, read_csv, read_csv_checked, read_csv_reported, scan_csv
+from clickrank.sources.csv_io import ingest_files, read_csv, read_csv_checked, read_csv_reported, read_csv_text, scan_csv
 
 SCHEMA = T.StructType().add("id", "long").add("text", "string").add("note", "string")
 
@@ -46,6 +46,15 @@ def test_ordinary_files_are_split(spark, scratch, small_blocks):
     assert df.count() == 2000
 
 
+@pytest.mark.parametrize("note", ["", "two\nlines"])
+def test_text_columns_are_named_by_the_header_and_read_by_many_tasks(spark, scratch, small_blocks, note):
+    rows = [(str(i), 'say "hi", then', note) for i in range(2000)]
+    _write(f"{scratch}/plain.csv", rows)
+    df = read_csv_text(spark, f"{scratch}/plain.csv").select("note", "text", "id")
+    assert df.rdd.getNumPartitions() > 1
+    assert sorted((int(r.id), r.text, r.note or "") for r in df.collect()) == [(int(i), text, n) for i, text, n in rows]
+
+
 def test_a_file_with_an_unclosed_quote_fails_alone(spark, scratch):
     _write(f"{scratch}/good.csv", [(i, "a", "b") for i in range(1000)])
     lines = open(f"{scratch}/good.csv").read().split("\n")

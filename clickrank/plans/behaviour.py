@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.operators.history import add_earlier
+from clickrank.operators.history import add_earlier, busy_keys, by_activity
 from clickrank.operators.joins import broadcast_if_small
 from clickrank.sources.storage import TableStore
 from clickrank.sources.tables import ClickTables
@@ -37,30 +37,30 @@ def viewer_history_features(
     NULL for a display without an event.
     """
     shown = store.put("shown_ads", shown_ads(clicks_train, clicks_test, display_events))
-    known = shown.where("uuid IS NOT NULL")
-
-    # Per viewer: page views so far, and clicks so far.
-    displays = known.groupBy("display_id", "uuid", "time").agg(F.sum("clicked").alias("clicks")).withColumn("page_views", F.lit(0))
-    reads = page_views.groupBy("uuid", F.col("timestamp").alias("time")).agg(F.count(F.lit(1)).alias("page_views"))
-    activity = displays.unionByName(reads.withColumn("clicks", F.lit(0)), allowMissingColumns=True)
-    per_display = add_earlier(store.put("viewer_activity", activity), ["uuid"], "time", sums=["page_views", "clicks"])
-    per_display = per_display.where("display_id IS NOT NULL").select("display_id", "earlier_page_views", "earlier_clicks")
-
-    # Per viewer and ad: shows so far, and the first view of a page that the ad promotes.
-    pages = broadcast_if_small(store.put("ad_pages", promoted_content.select("ad_id", "document_id").distinct()))
-    first_reads = page_views.groupBy("uuid", "document_id").agg(F.min("timestamp").alias("time"))
-    seen = known.select("uuid", "ad_id").distinct().join(pages, "ad_id").join(first_reads, ["uuid", "document_id"])
-    seen = seen.groupBy("uuid", "ad_id").agg(F.min("time").alias("time"))
-    contacts = known.select("display_id", "uuid", "ad_id", "time", F.lit(1).alias("shows"), F.lit(0).alias("seen")).unionByName(
-        seen.select("uuid", "ad_id", "time", F.lit(0).alias("shows"), F.lit(1).alias("seen")), allowMissingColumns=True
+    pages = promoted_content.groupBy("ad_id").agg(F.collect_set("document_id").alias("pages"))
+    pages = broadcast_if_small(store.put("pages_of_ads", pages))
+    known = shown.where("uuid IS NOT NULL").join(pages, "ad_id", "left").select(
+        "uuid", "time", "display_id", "ad_id", "pages", F.col("clicked").alias("clicks"), F.lit(1).alias("shows"), F.lit(0).alias("page_views")
     )
-    per_ad = add_earlier(store.put("viewer_ad_contacts", contacts), ["uuid", "ad_id"], "time", sums=["shows", "seen"])
-    per_ad = per_ad.where("display_id IS NOT NULL").select("display_id", "ad_id", "earlier_shows", (F.col("earlier_seen") > 0).alias("ad_page_seen"))
-
-    counts = [F.col(c).cast("long").alias(c) for c in ("earlier_page_views", "earlier_shows", "earlier_clicks")]
-    return shown.join(per_display, "display_id", "left").join(per_ad, ["display_id", "ad_id"], "left").select(
-        "display_id", "ad_id", "uuid", *counts, "ad_page_seen"
+    reads = page_views.select(
+        "uuid", F.col("timestamp").alias("time"), F.array("document_id").alias("pages"),
+        F.lit(0).alias("clicks"), F.lit(0).alias("shows"), F.lit(1).alias("page_views"),
     )
+    before = ["earlier_page_views", "earlier_shows", "earlier_clicks"]
+
+    def follow(activity: DataFrame, slot: int | None) -> DataFrame:
+        """All steps keep a viewer's rows together, so that they are dealt once."""
+        per_viewer = add_earlier(activity, ["uuid"], "time", sums=["page_views", "clicks"], slot=slot)
+        per_ad = add_earlier(per_viewer, ["uuid", "ad_id"], "time", sums=["shows"], slot=slot)
+        on_pages = per_ad.select("uuid", "time", "display_id", "ad_id", *before, F.col("page_views").alias("reads"), F.explode_outer("pages").alias("page"))
+        per_page = add_earlier(on_pages, ["uuid", "page"], "time", sums=["reads"], slot=slot).where("display_id IS NOT NULL")
+        return per_page.groupBy("uuid", "display_id", "ad_id").agg(
+            *[F.max(c).cast("long").alias(c) for c in before], (F.max("earlier_reads") > 0).alias("ad_page_seen")
+        )
+
+    found = by_activity(known.unionByName(reads, allowMissingColumns=True), "uuid", busy_keys("uuid", display_events, page_views), follow)
+    columns = ["display_id", "ad_id", "uuid", *before, "ad_page_seen"]
+    return found.select(*columns).unionByName(shown.where("uuid IS NULL").select("display_id", "ad_id", "uuid"), allowMissingColumns=True)
 
 
 def credit_page_reads(

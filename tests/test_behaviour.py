@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clickrank.operators.history import add_earlier
+from clickrank.operators.history import add_earlier, busy_keys
 from clickrank.plans import behaviour
 from clickrank.plans.reference_sql import reference_sql
 from clickrank.settings import SCHEMAS
@@ -32,6 +32,19 @@ def test_earlier_rows_across_time_slots(spark):
     assert sorted((r.n, r.earlier_n, r.earlier_last) for r in found.collect()) == [*expected, (100, 0, None)]
 
 
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_busy_viewers_get_the_same_rows(spark, sf001, name, monkeypatch):
+    monkeypatch.setattr(behaviour, "busy_keys", lambda key, *tables: busy_keys(key, *tables, most=20))
+    assert_same_rows(JOBS[name](spark, sf001), reference_sql(name), sf001)
+
+
+def test_viewers_are_dealt_once(spark, tables):
+    found = behaviour.viewer_history_features(*tables, TableStore(spark))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     """Viewer v sees ads 1 and 2 at time 10, ad 1 at 20 and 30; two displays share time 20; display 5 has no event."""

@@ -79,8 +79,11 @@ def credit_page_reads(
     contacts = shown_ads(clicks_train, clicks_test, display_events).where("uuid IS NOT NULL").join(pages, "ad_id").select(
         "uuid", "document_id", "time", F.when(F.col("clicked") == 1, place).alias("click"), F.when(F.col("clicked") == 0, place).alias("show"), F.lit(False).alias("read")
     )
-    both = store.put("reads_and_contacts", contacts.unionByName(reads.withColumn("read", F.lit(True)), allowMissingColumns=True))
-    found = add_earlier(both, ["uuid", "document_id"], "time", latest=["click", "show"]).where("read")
+    both = contacts.unionByName(reads.withColumn("read", F.lit(True)), allowMissingColumns=True)
+    found = by_activity(
+        both, "uuid", busy_keys("uuid", display_events, page_views),
+        lambda rows, slot: add_earlier(rows, ["uuid", "document_id"], "time", latest=["click", "show"], slot=slot),
+    ).where("read")
     credited = F.coalesce("earlier_click", "earlier_show")
     return found.select(
         "uuid", "document_id", F.col("time").alias("timestamp"),

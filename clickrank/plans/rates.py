@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import geo_part
+from clickrank.operators.dealing import deal_by
 from clickrank.operators.joins import broadcast_if_small
 from clickrank.plans.features import earliest_events
 from clickrank.sources.storage import TableStore
@@ -46,8 +47,7 @@ RATE_COLUMNS = (
 def impressions_with_outcome(clicks_train: DataFrame) -> DataFrame:
     """Distinct (display, ad) pairs with ``clicked`` 1 when any copy was clicked; unknown outcomes dropped."""
     return (
-        clicks_train.select("display_id", "ad_id", "clicked")
-        .repartition("display_id")
+        deal_by(clicks_train.select("display_id", "ad_id", "clicked"), "display_id")
         .groupBy("display_id", "ad_id")
         .agg(F.max("clicked").alias("clicked"))
         .where(F.col("clicked").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import calendar_date, day_of_week, geo_part, month_of_year
+from clickrank.operators.dealing import deal_by
 from clickrank.operators.joins import broadcast_if_small
 from clickrank.sources.storage import TableStore
 from clickrank.sources.tables import ClickTables
@@ -40,7 +41,7 @@ def click_contexts(impressions: DataFrame, display_events: DataFrame, promoted_c
     events = display_events.join(pages, "document_id", "left").select(
         "display_id", day_of_week(date).alias("dow"), geo_part("geo_location", 1).alias("state"), "platform", month_of_year(date).alias("month"), entries.alias("event_copies")
     )
-    shown = impressions.repartition("display_id")  # serves the count and both joins
+    shown = deal_by(impressions, "display_id")  # serves the count and both joins
     sizes = shown.groupBy("display_id").agg(F.count_distinct("ad_id").alias("ads_shown"))
     joined = shown.join(sizes, "display_id").join(events, "display_id", "left").join(ads, "ad_id", "left")
     copies = F.coalesce("event_copies", F.lit(1)) * F.coalesce("ad_copies", F.lit(1))

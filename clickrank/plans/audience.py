@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import calendar_date, day_of_week, geo_part, month_of_year
+from clickrank.operators.dealing import deal_by
 from clickrank.operators.joins import broadcast_if_small
+from clickrank.operators.numbering import dense_codes
 from clickrank.sources.storage import TableStore
 from clickrank.sources.tables import ClickTables
 
@@ -127,10 +131,15 @@ def request_shift_report(clicks_train: DataFrame, clicks_test: DataFrame, displa
     )
 
 
-def _tag_weights(tags: DataFrame, tag: str, name: str) -> DataFrame:
-    """Per document its tags with their highest confidence as a list ordered by tag."""
-    highest = tags.groupBy("document_id", tag).agg(F.max("confidence_level").alias("weight"))
-    return highest.groupBy("document_id").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(tag), "weight")))).alias(name))
+def _page_tags(kinds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per page and kind its tags with their highest confidence, ordered by tag."""
+
+    def listed(kind: str, tags: DataFrame, tag: str) -> DataFrame:
+        highest = tags.groupBy("document_id", tag).agg(F.max("confidence_level").alias("weight"))
+        return highest.select("document_id", F.struct(F.col(tag), "weight").alias(kind))
+
+    entries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [listed(kind, *source) for kind, source in kinds.items()])
+    return entries.groupBy("document_id").agg(*[F.map_from_entries(F.array_sort(F.collect_list(kind))).alias(kind) for kind in kinds])
 
 
 def _cosine(a: Column, b: Column) -> Column:
@@ -140,7 +149,7 @@ def _cosine(a: Column, b: Column) -> Column:
     def squared(tags: Column) -> Column:
         return total(F.transform(F.map_values(tags), lambda w: w * w))
 
-    shared = total(F.transform(F.array_sort(F.array_intersect(F.map_keys(a), F.map_keys(b))), lambda k: a[k] * b[k]))
+    shared = total(F.transform(F.sort_array(F.array_intersect(F.map_keys(a), F.map_keys(b))), lambda k: a[k] * b[k]))
     lengths = squared(a) * squared(b)
     return F.when(lengths > 0, shared / F.sqrt(lengths))
 
@@ -149,23 +158,33 @@ def page_ad_affinity(tables: ClickTables, store: TableStore) -> DataFrame:
     """Cosine similarity of topics, categories and entities of each page and each page advertised on it.
 
     Impressions shrink to distinct pages and ads before the advertised pages are looked up.
+    Pairs that carry a page's tags are many times larger than the tags themselves, so tasks
+    keep the smaller side of each join in memory and let the pairs pass by; a sorting join
+    would collect them.
     """
     shown = tables.clicks_train.select("display_id", "ad_id").unionByName(tables.clicks_test.select("display_id", "ad_id"))
-    on_pages = shown.join(tables.display_events.select("display_id", "document_id"), "display_id").select("document_id", "ad_id").distinct()
+    impressions = shown.count()
+    events = tables.display_events.select("display_id", "document_id")
+    on_pages = shown.join(events.hint("shuffle_hash"), "display_id").select("document_id", "ad_id")
+    on_pages = deal_by(on_pages, "document_id", "ad_id", rows=impressions).distinct()
     advertised = tables.promoted_content.select("ad_id", F.col("document_id").alias("ad_document_id"))
-    pairs = on_pages.join(advertised, "ad_id").select("document_id", "ad_document_id").distinct()
+    pairs = on_pages.join(advertised.hint("shuffle_hash"), "ad_id").select("document_id", "ad_document_id")
+    pairs = deal_by(pairs, "document_id", rows=impressions).distinct()
+
+    # Entities go by number, in the order of their ids: every pair carries them.
+    codes = store.put("entity_codes", dense_codes(tables.documents_entities.select("entity_id"), [F.col("entity_id")]))
     kinds = {
         "topic": (tables.documents_topics, "topic_id"),
         "category": (tables.documents_categories, "category_id"),
-        "entity": (tables.documents_entities, "entity_id"),
+        "entity": (tables.documents_entities.join(codes, "entity_id"), "code"),
     }
-    for kind, (tags, tag) in kinds.items():
-        weights = store.put(f"{kind}_weights", _tag_weights(tags, tag, "tags"))
-        pairs = pairs.join(weights.withColumnRenamed("tags", "a"), "document_id", "left").join(
-            weights.select(F.col("document_id").alias("ad_document_id"), F.col("tags").alias("b")), "ad_document_id", "left"
-        )
-        pairs = pairs.withColumn(f"{kind}_match", _cosine(F.col("a"), F.col("b"))).drop("a", "b")
-    return pairs.select("document_id", "ad_document_id", *[f"{kind}_match" for kind in kinds])
+    page_tags = store.put("page_tags", _page_tags(kinds))
+    for page, tags in (("document_id", "viewed"), ("ad_document_id", "advertised")):
+        found = page_tags.select(F.col("document_id").alias(page), F.struct(*kinds).alias(tags))
+        pairs = pairs.join(found.hint("shuffle_hash"), page, "left")
+    return pairs.select(
+        "document_id", "ad_document_id", *[_cosine(F.col(f"viewed.{kind}"), F.col(f"advertised.{kind}")).alias(f"{kind}_match") for kind in kinds]
+    )
 
 
 # ---------------------------------------------------------------- jobs
